@@ -27,6 +27,7 @@ from repopulse.operators import reads as rd
 from repopulse.operators import rollups as ro
 from repopulse.operators import scoring as sc
 from repopulse.operators import summary as su
+from repopulse import schemas
 from repopulse.params import TrendParams
 from repopulse.plans import daily
 from repopulse.plans.warehouse import Warehouse
@@ -458,11 +459,16 @@ def run_day(spark, source_dir, day=None, now=None):
 
 
 def backfill_days(spark, source_dir, first=None, last=None, now=None):
-    """Ingest and publish a range of days (by default the archive's last seven)."""
+    """Ingest and publish a range of days over a raw table holding every other shard.
+
+    By default the range is the archive's last seven days.
+    """
     i = inputs(spark, source_dir)
     last = as_date(last) if last is not None else latest_day(i.archive)
     first = as_date(first) if first is not None else last - dt.timedelta(days=6)
     wh = new_warehouse(spark)
+    span = F.col("shard").between(first.strftime("%Y%m%d"), last.strftime("%Y%m%d"))
+    wh.replace("events", ing.extract_days(i.archive.where(~span)))
     return daily.backfill_days(
         wh, i.archive, i.languages, i.licenses, first, last, DEFAULT, _now(i, now)
     )
@@ -490,3 +496,46 @@ def refresh_day_marts(spark, source_dir, day=None):
     daily.rebuild_marts(wh, i.languages, i.licenses, DEFAULT)
     daily.ingest_day(wh, i.archive, day)
     return daily.refresh_day_marts(wh, i.languages, i.licenses, day, DEFAULT)
+
+
+# Streaming ----------------------------------------------------------------
+
+_ARCHIVE_FILE = "archive_events.parquet"
+
+
+def _stream_setup(spark, source_dir):
+    from repopulse.streaming import StreamTables, read_archive_stream
+
+    i = inputs(spark, source_dir)
+    root = scratch_root(spark)
+    records = read_archive_stream(spark, source_dir, _ARCHIVE_FILE)
+    return i, records, StreamTables(root), Warehouse(spark, root)
+
+
+def stream_ingest_events(spark, source_dir):
+    """Stream the archive into the raw table until caught up; read it back."""
+    from repopulse.streaming import stream_ingest_events as run
+
+    _, records, tables, _ = _stream_setup(spark, source_dir)
+    run(records, tables).awaitTermination()
+    return spark.read.schema(schemas.RAW_EVENTS).parquet(tables.raw_events).select(
+        *schemas.names(schemas.RAW_EVENTS)
+    )
+
+
+def stream_daily_activity(spark, source_dir):
+    """Stream the archive into the activity table until caught up; read it back."""
+    from repopulse.streaming import stream_daily_activity as run
+
+    _, records, tables, wh = _stream_setup(spark, source_dir)
+    run(records, tables, wh).awaitTermination()
+    return wh.read("daily_repo_activity")
+
+
+def stream_repo_alerts(spark, source_dir, now=None):
+    """Stream the archive and publish each completed day's alerts; read them back."""
+    from repopulse.streaming import stream_repo_alerts as run
+
+    i, records, tables, wh = _stream_setup(spark, source_dir)
+    run(records, tables, wh, i.languages, i.licenses, DEFAULT, _now(i, now)).awaitTermination()
+    return wh.read("alerts_daily")

@@ -1,0 +1,101 @@
+"""DuckDB statements stating what the pipeline and streaming jobs leave behind.
+
+Each statement gives the rows a job of :mod:`repopulse.jobs` reads back
+after its writes, with the jobs' default parameters, over the source tables
+registered as views under their own names.
+"""
+
+from __future__ import annotations
+
+from repopulse.operators.duckdb_sql import (
+    ALERT_CHAIN,
+    ALERTS_ALL_DAYS,
+    ALERTS_DAILY,
+    CHAIN,
+    DAILY_REPO_ACTIVITY,
+    DAILY_SUMMARY,
+    EXTRACT_DAY,
+    LOOKBACK_DAYS,
+    RAW,
+    TRENDING_REPOS_ENRICHED,
+    with_ctes,
+)
+
+BACKFILL_SPAN_DAYS = 7
+
+APPEND_EVENTS = (
+    "SELECT * FROM (" + EXTRACT_DAY + ") UNION ALL SELECT * FROM (" + EXTRACT_DAY + ")\n"
+)
+
+INGEST_DAY = EXTRACT_DAY
+
+REPLACE_TABLE = DAILY_REPO_ACTIVITY
+
+REPLACE_DAY_PARTITION = with_ctes(*ALERT_CHAIN) + """
+SELECT * FROM all_alerts WHERE event_date <> (SELECT d FROM params)
+"""
+
+REBUILD_MARTS = TRENDING_REPOS_ENRICHED
+
+REFRESH_DAY_MARTS = with_ctes(*CHAIN[:10]) + """
+SELECT * FROM enriched WHERE event_date = (SELECT d FROM params)
+"""
+
+PUBLISH_DAY = ALERTS_DAILY
+
+RUN_DAY = DAILY_SUMMARY
+
+MULTI_DAY_SUMMARY = """repo_counts AS (
+    SELECT event_date, count(DISTINCT repo_name) AS n FROM enriched GROUP BY event_date
+),
+alert_counts AS (
+    SELECT event_date,
+           count(*) FILTER (WHERE alert_type = 'repo') AS r,
+           count(*) FILTER (WHERE alert_type = 'language') AS l
+    FROM all_alerts GROUP BY event_date
+),
+repo_lists AS (
+    SELECT event_date, (list(repo_name ORDER BY round(trend_score, 9) DESC, repo_name ASC))[1:5] AS top_repos
+    FROM enriched GROUP BY event_date
+),
+language_lists AS (
+    SELECT event_date,
+           (list(primary_language ORDER BY round(total_trend_score, 9) DESC, primary_language ASC))[1:5] AS top_languages
+    FROM lang_days GROUP BY event_date
+),
+summaries AS (
+    SELECT x.event_date,
+           'Daily trend summary for ' || strftime(x.event_date, '%Y-%m-%d')
+             || ': Trending repos analyzed: ' || coalesce(rc.n, 0)::VARCHAR
+             || '. Repo alerts: ' || coalesce(ac.r, 0)::VARCHAR
+             || '. Language alerts: ' || coalesce(ac.l, 0)::VARCHAR || '.' AS summary_text,
+           coalesce(rl.top_repos, []::VARCHAR[]) AS top_repos,
+           coalesce(ll.top_languages, []::VARCHAR[]) AS top_languages,
+           (SELECT now FROM params) AS created_at
+    FROM days x
+    LEFT JOIN repo_counts rc ON rc.event_date = x.event_date
+    LEFT JOIN alert_counts ac ON ac.event_date = x.event_date
+    LEFT JOIN repo_lists rl ON rl.event_date = x.event_date
+    LEFT JOIN language_lists ll ON ll.event_date = x.event_date
+)"""
+
+BACKFILL_DAYS = with_ctes(
+    *ALERT_CHAIN,
+    f"""days AS (
+    SELECT unnest(generate_series((SELECT d FROM params) - {BACKFILL_SPAN_DAYS - 1},
+                                  (SELECT d FROM params), INTERVAL 1 DAY))::DATE AS event_date
+)""",
+    MULTI_DAY_SUMMARY,
+) + "SELECT * FROM summaries\n"
+
+REPUBLISH_AFFECTED_DAYS = with_ctes(*ALERT_CHAIN) + f"""
+SELECT * FROM all_alerts
+WHERE event_date BETWEEN (SELECT d FROM params) - {LOOKBACK_DAYS} AND (SELECT d FROM params)
+  AND strftime(event_date, '%Y%m%d') IN (SELECT shard FROM archive_events)
+"""
+
+STREAM_INGEST_EVENTS = with_ctes(RAW) + "SELECT * FROM raw\n"
+
+STREAM_DAILY_ACTIVITY = DAILY_REPO_ACTIVITY
+
+STREAM_REPO_ALERTS = ALERTS_ALL_DAYS
