@@ -118,11 +118,12 @@ def _language_rows(ranked: DataFrame, params: TrendParams, now: Column) -> DataF
     )
 
 
-_REPO_ORDER = (rank_score(F.col("trend_score")).desc(), F.col("repo_name").asc())
-_LANGUAGE_ORDER = (
-    rank_score(F.col("total_trend_score")).desc(),
-    F.col("primary_language").asc(),
-)
+def _repo_order() -> tuple[Column, Column]:
+    return rank_score(F.col("trend_score")).desc(), F.col("repo_name").asc()
+
+
+def _language_order() -> tuple[Column, Column]:
+    return rank_score(F.col("total_trend_score")).desc(), F.col("primary_language").asc()
 
 
 def repo_alerts(
@@ -133,7 +134,7 @@ def repo_alerts(
 ) -> DataFrame:
     """The day's top ``max_repo_alerts`` candidates by score, graded."""
     candidates = repo_alert_candidates(enriched, day, params.z_low, params.growth_low)
-    ranked = candidates.orderBy(*_REPO_ORDER).limit(params.max_repo_alerts)
+    ranked = candidates.orderBy(*_repo_order()).limit(params.max_repo_alerts)
     return _repo_rows(ranked, params, run_time(now))
 
 
@@ -145,7 +146,7 @@ def language_alerts(
 ) -> DataFrame:
     """The day's top ``max_language_alerts`` languages by total score, graded by mean."""
     rows = _on_day(languages, day).where(F.col("primary_language").isNotNull())
-    ranked = rows.orderBy(*_LANGUAGE_ORDER).limit(params.max_language_alerts)
+    ranked = rows.orderBy(*_language_order()).limit(params.max_language_alerts)
     return _language_rows(ranked, params, run_time(now))
 
 
@@ -186,9 +187,9 @@ def alerts_all_days(
         enriched = enriched.where(F.col("event_date").isin(wanted))
         languages = languages.where(F.col("event_date").isin(wanted))
     candidates = repo_alert_candidates(enriched, None, params.z_low, params.growth_low)
-    repo = _repo_rows(_capped_per_day(candidates, _REPO_ORDER, params.max_repo_alerts), params, stamp)
+    repo = _repo_rows(_capped_per_day(candidates, _repo_order(), params.max_repo_alerts), params, stamp)
     langs = languages.where(F.col("primary_language").isNotNull())
     lang = _language_rows(
-        _capped_per_day(langs, _LANGUAGE_ORDER, params.max_language_alerts), params, stamp
+        _capped_per_day(langs, _language_order(), params.max_language_alerts), params, stamp
     )
     return alerts_daily(repo, lang)
