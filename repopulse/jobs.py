@@ -37,13 +37,20 @@ from repopulse.sources import archive as src
 DEFAULT = TrendParams()
 
 
-@dataclass(frozen=True)
+@dataclass
 class Inputs:
     """The three source tables of a run."""
 
     archive: DataFrame
     languages: DataFrame
     licenses: DataFrame
+    _latest: dt.date | None = None
+
+    def latest_day(self) -> dt.date:
+        """The archive's latest shard day, computed once."""
+        if self._latest is None:
+            self._latest = latest_day(self.archive)
+        return self._latest
 
     @property
     def raw(self) -> DataFrame:
@@ -67,7 +74,28 @@ class Inputs:
         )
 
     def enriched(self, params: TrendParams = DEFAULT) -> DataFrame:
-        return enr.trending_repos_enriched(self.scored(params), self.repo_dim())
+        return enr.enrich_with_metadata(self.scored(params), self.languages, self.licenses)
+
+    def window(self, day: dt.date, params: TrendParams = DEFAULT) -> "Inputs":
+        """The inputs restricted to the shards a day's scores depend on.
+
+        A day's scored, enriched and language rows depend only on the
+        activity of its ``lookback_days`` trailing days, and every event is
+        taken from its own day's shard, so the shard filter reaches the scan
+        and nothing older is read.
+        """
+        first, last = sc.window_days(day, params.lookback_days)
+        shards = F.col("shard").between(first.strftime("%Y%m%d"), last.strftime("%Y%m%d"))
+        return Inputs(self.archive.where(shards), self.languages, self.licenses)
+
+    def day_marts(self, day: dt.date, params: TrendParams = DEFAULT) -> tuple[DataFrame, DataFrame]:
+        """Enriched and language rows of one day, from the day's window alone."""
+        w = self.window(day, params)
+        scored = sc.score_one_day(
+            w.activity, day, params.lookback_days, params.min_events, params.weights
+        )
+        enriched = enr.enrich_with_metadata(scored, self.languages, self.licenses)
+        return enriched, ro.trending_languages_daily(enriched, params.top_k)
 
 
 def inputs(spark: SparkSession, source_dir: str) -> Inputs:
@@ -90,16 +118,16 @@ def latest_day(archive: DataFrame) -> dt.date:
 
 
 def _day(i: Inputs, day) -> dt.date:
-    return as_date(day) if day is not None else latest_day(i.archive)
+    return as_date(day) if day is not None else i.latest_day()
 
 
 def _now(i: Inputs, now) -> dt.datetime:
-    return now if now is not None else day_close(latest_day(i.archive))
+    return now if now is not None else day_close(i.latest_day())
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
-    """Empty pipeline tables in a fresh folder under the checkpoint dir."""
-    return Warehouse(spark, scratch_root(spark)).create()
+    """A warehouse in a fresh folder under the checkpoint dir; tables read as empty."""
+    return Warehouse(spark, scratch_root(spark))
 
 
 def built_warehouse(spark: SparkSession, i: Inputs, params: TrendParams = DEFAULT) -> Warehouse:
@@ -192,7 +220,7 @@ def replace_table(spark, source_dir):
     i = inputs(spark, source_dir)
     wh = new_warehouse(spark)
     for _ in range(2):
-        wh.replace("daily_repo_activity", i.activity, spread=True)
+        wh.replace("daily_repo_activity", i.activity, layout="range")
     return wh.read("daily_repo_activity")
 
 
@@ -264,7 +292,7 @@ def trending_repos_daily(spark, source_dir):
     """Build the scored table; read it back."""
     i = inputs(spark, source_dir)
     wh = new_warehouse(spark)
-    wh.replace("trending_repos_daily", i.scored(), spread=True)
+    wh.replace("trending_repos_daily", i.scored(), layout="by_day")
     return wh.read("trending_repos_daily")
 
 
@@ -273,11 +301,7 @@ def score_one_day(spark, source_dir, day=None):
     i = inputs(spark, source_dir)
     day = _day(i, day)
     wh = new_warehouse(spark)
-    first, last = sc.window_days(day, DEFAULT.lookback_days)
-    window_shards = i.archive.where(
-        F.col("shard").between(first.strftime("%Y%m%d"), last.strftime("%Y%m%d"))
-    )
-    activity = act.daily_repo_activity(ing.stage_events(ing.extract_days(window_shards)))
+    activity = i.window(day).activity
     scored = sc.score_one_day(activity, day, DEFAULT.lookback_days, DEFAULT.min_events)
     wh.replace_day("trending_repos_daily", scored, day)
     return wh.read("trending_repos_daily").where(F.col("event_date") == F.lit(day))
@@ -287,7 +311,7 @@ def trending_repos_enriched(spark, source_dir):
     """Build the enriched table; read it back."""
     i = inputs(spark, source_dir)
     wh = new_warehouse(spark)
-    wh.replace("trending_repos_enriched", i.enriched(), spread=True)
+    wh.replace("trending_repos_enriched", i.enriched(), layout="by_day")
     return wh.read("trending_repos_enriched")
 
 
@@ -295,7 +319,7 @@ def trending_languages_daily(spark, source_dir):
     """Build the language-day table; read it back."""
     i = inputs(spark, source_dir)
     wh = new_warehouse(spark)
-    wh.replace("trending_languages_daily", ro.trending_languages_daily(i.enriched()), spread=True)
+    wh.replace("trending_languages_daily", ro.trending_languages_daily(i.enriched()), layout="by_day")
     return wh.read("trending_languages_daily")
 
 
@@ -310,7 +334,9 @@ def language_top_repos(spark, source_dir):
 def repo_alert_candidates(spark, source_dir, day=None):
     """One day's enriched rows reaching a low alert threshold."""
     i = inputs(spark, source_dir)
-    return al.repo_alert_candidates(i.enriched(), _day(i, day), DEFAULT.z_low, DEFAULT.growth_low)
+    day = _day(i, day)
+    enriched, _ = i.day_marts(day)
+    return al.repo_alert_candidates(enriched, day, DEFAULT.z_low, DEFAULT.growth_low)
 
 
 def repo_severity(spark, source_dir):
@@ -328,44 +354,46 @@ def language_severity(spark, source_dir):
 def repo_alerts(spark, source_dir, day=None, now=None):
     """One day's capped repository alerts."""
     i = inputs(spark, source_dir)
-    return al.repo_alerts(i.enriched(), _day(i, day), DEFAULT, _now(i, now))
+    day = _day(i, day)
+    enriched, _ = i.day_marts(day)
+    return al.repo_alerts(enriched, day, DEFAULT, _now(i, now))
 
 
 def language_alerts(spark, source_dir, day=None, now=None):
     """One day's capped language alerts."""
     i = inputs(spark, source_dir)
-    languages = ro.trending_languages_daily(i.enriched())
-    return al.language_alerts(languages, _day(i, day), DEFAULT, _now(i, now))
+    day = _day(i, day)
+    _, languages = i.day_marts(day)
+    return al.language_alerts(languages, day, DEFAULT, _now(i, now))
 
 
 def alerts_daily(spark, source_dir, day=None, now=None):
     """All alerts of one day."""
     i = inputs(spark, source_dir)
+    day = _day(i, day)
+    enriched, languages = i.day_marts(day)
+    return al.day_alerts(enriched, languages, day, DEFAULT, _now(i, now))
+
+
+def _all_alerts(spark, i: Inputs, now) -> Warehouse:
+    wh = new_warehouse(spark)
     enriched = i.enriched()
-    languages = ro.trending_languages_daily(enriched)
-    return al.day_alerts(enriched, languages, _day(i, day), DEFAULT, _now(i, now))
+    alerts = al.alerts_all_days(enriched, ro.trending_languages_daily(enriched), DEFAULT, now)
+    wh.replace("alerts_daily", alerts, layout="by_day")
+    return wh
 
 
 def alerts_all_days(spark, source_dir, now=None):
     """Alerts of every day, capped per day, written to the alerts table; read back."""
     i = inputs(spark, source_dir)
-    wh = built_warehouse(spark, i)
-    alerts = al.alerts_all_days(
-        wh.read("trending_repos_enriched"), wh.read("trending_languages_daily"), DEFAULT, _now(i, now)
-    )
-    wh.replace("alerts_daily", alerts, spread=True)
-    return wh.read("alerts_daily")
+    return _all_alerts(spark, i, _now(i, now)).read("alerts_daily")
 
 
 def replace_day_partition(spark, source_dir, day=None, now=None):
     """Fill the alerts table with every day's alerts, then empty one day; read back."""
     i = inputs(spark, source_dir)
     day = _day(i, day)
-    wh = built_warehouse(spark, i)
-    alerts = al.alerts_all_days(
-        wh.read("trending_repos_enriched"), wh.read("trending_languages_daily"), DEFAULT, _now(i, now)
-    )
-    wh.replace("alerts_daily", alerts, spread=True)
+    wh = _all_alerts(spark, i, _now(i, now))
     wh.replace_day("alerts_daily", wh.read("alerts_daily").limit(0), day)
     return wh.read("alerts_daily")
 
@@ -376,12 +404,27 @@ def replace_day_partition(spark, source_dir, day=None, now=None):
 def summary_top_lists(spark, source_dir, day=None):
     """One day's top repositories and languages."""
     i = inputs(spark, source_dir)
-    enriched = i.enriched()
-    return su.summary_top_lists(enriched, ro.trending_languages_daily(enriched), _day(i, day), DEFAULT.top_k)
+    day = _day(i, day)
+    enriched, languages = i.day_marts(day)
+    return su.summary_top_lists(enriched, languages, day, DEFAULT.top_k)
+
+
+def day_warehouse(spark, i: Inputs, day: dt.date, params: TrendParams = DEFAULT) -> Warehouse:
+    """A warehouse whose enriched and language tables hold one day's rows.
+
+    Those rows equal the day's rows of a full rebuild, computed from the
+    day's window alone; this is all that publishing the day reads.
+    """
+    wh = new_warehouse(spark)
+    enriched, _ = i.day_marts(day, params)
+    wh.replace_day("trending_repos_enriched", enriched, day)
+    written = wh.read("trending_repos_enriched").where(F.col("event_date") == F.lit(day))
+    wh.replace_day("trending_languages_daily", ro.trending_languages_daily(written, params.top_k), day)
+    return wh
 
 
 def _published(spark, i: Inputs, day, now) -> Warehouse:
-    wh = built_warehouse(spark, i)
+    wh = day_warehouse(spark, i, day)
     daily.publish_day(wh, day, DEFAULT, now)
     return wh
 
@@ -403,26 +446,28 @@ def daily_summary(spark, source_dir, day=None, now=None):
 
 
 def publish_day(spark, source_dir, day=None, now=None):
-    """Publish one day twice over a rebuilt warehouse; that day's alerts read back."""
+    """Publish one day twice; that day's alerts read back."""
     i = inputs(spark, source_dir)
     day = _day(i, day)
-    wh = built_warehouse(spark, i)
+    wh = day_warehouse(spark, i, day)
     daily.publish_day(wh, day, DEFAULT, _now(i, now))
     return daily.publish_day(wh, day, DEFAULT, _now(i, now))
 
 
 def get_trending_repos(spark, source_dir, day=None, language=None, limit=50):
-    """Serve one day's trending repositories from the enriched table."""
+    """Serve one day's trending repositories."""
     i = inputs(spark, source_dir)
-    wh = built_warehouse(spark, i)
-    return rd.get_trending_repos(wh.read("trending_repos_enriched"), _day(i, day), language, limit)
+    day = _day(i, day)
+    enriched, _ = i.day_marts(day)
+    return rd.get_trending_repos(enriched, day, language, limit)
 
 
 def get_trending_languages(spark, source_dir, day=None, limit=20):
-    """Serve one day's languages from the language-day table."""
+    """Serve one day's languages."""
     i = inputs(spark, source_dir)
-    wh = built_warehouse(spark, i)
-    return rd.get_trending_languages(wh.read("trending_languages_daily"), _day(i, day), limit)
+    day = _day(i, day)
+    _, languages = i.day_marts(day)
+    return rd.get_trending_languages(languages, day, limit)
 
 
 def get_alerts(spark, source_dir, day=None, alert_type=None, severity=None, limit=100, now=None):
@@ -464,7 +509,7 @@ def backfill_days(spark, source_dir, first=None, last=None, now=None):
     By default the range is the archive's last seven days.
     """
     i = inputs(spark, source_dir)
-    last = as_date(last) if last is not None else latest_day(i.archive)
+    last = as_date(last) if last is not None else i.latest_day()
     first = as_date(first) if first is not None else last - dt.timedelta(days=6)
     wh = new_warehouse(spark)
     span = F.col("shard").between(first.strftime("%Y%m%d"), last.strftime("%Y%m%d"))
@@ -480,7 +525,7 @@ def republish_affected_days(spark, source_dir, day=None, now=None):
     By default the day is ``lookback_days`` before the archive's latest day.
     """
     i = inputs(spark, source_dir)
-    day = as_date(day) if day is not None else latest_day(i.archive) - dt.timedelta(days=DEFAULT.lookback_days)
+    day = as_date(day) if day is not None else i.latest_day() - dt.timedelta(days=DEFAULT.lookback_days)
     wh = built_warehouse(spark, i)
     return daily.republish_affected_days(
         wh, i.archive, i.languages, i.licenses, day, DEFAULT, _now(i, now)

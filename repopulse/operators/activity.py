@@ -40,15 +40,19 @@ def daily_repo_activity(staged: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_repo_activity(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Daily activity with the distinct-actor count estimated by HyperLogLog++.
-
-    One aggregation and one shuffle instead of two; the estimate's relative
-    standard deviation is ``rsd``. Small groups are counted almost exactly.
+def approx_daily_repo_activity(staged: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Daily activity with the distinct-actor count estimated by an HLL sketch.
+
+    One aggregation and one shuffle instead of two: each task sends one
+    sketch per group, whose size is bounded by ``2**lg_config_k`` bytes
+    however many actors a busy repository has. The sketch keeps small groups
+    as exact lists of hashed actors, so they are counted exactly, and has a
+    relative standard error of about ``1.04 / sqrt(2**lg_config_k)`` (0.8% at
+    the default) once a group is large. Repeated rows never change it.
     """
     return staged.groupBy("event_date", "repo_name").agg(
         F.count(F.lit(1)).alias("events_total"),
-        F.approx_count_distinct("actor_login", rsd).cast("bigint").alias("actors_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("actor_login", lg_config_k)).alias("actors_estimate"),
         *_kind_counts(),
     )
 

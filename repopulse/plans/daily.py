@@ -63,7 +63,7 @@ def replace_raw_days(wh: Warehouse, archive: DataFrame, days: Iterable[dt.date |
     """
     wanted = sorted({as_date(d) for d in days})
     shards = archive.where(F.col("shard").isin([shard_name(d) for d in wanted]))
-    wh.replace_days("events", extract_days(shards), wanted)
+    wh.replace_days("events", extract_days(shards), wanted, cache=False)
 
 
 def rebuild_marts(
@@ -72,22 +72,23 @@ def rebuild_marts(
     """Rebuild all six derived tables from the whole raw table.
 
     Staged events are written without a shuffle (the raw table is already
-    laid out by day); the smaller aggregated tables are range-partitioned by
-    day and key so each day gets a few large sorted files.
+    laid out by day); daily activity is range-partitioned by day and name so
+    each day gets a few large sorted files; the scored, enriched and
+    language tables, a few rows per day, get one file per day.
     """
     wh.replace("stg_github_events", stage_events(wh.read("events")))
-    wh.replace("daily_repo_activity", daily_repo_activity(wh.read("stg_github_events")), spread=True)
+    wh.replace("daily_repo_activity", daily_repo_activity(wh.read("stg_github_events")), layout="range")
     activity = wh.read("daily_repo_activity")
     wh.replace("repo_dim", repo_dim(active_repos(activity), languages, licenses))
     wh.replace(
         "trending_repos_daily",
         trending_repos_daily(activity, params.lookback_days, params.min_events, params.weights),
-        spread=True,
+        layout="by_day",
     )
     enriched = trending_repos_enriched(wh.read("trending_repos_daily"), wh.read("repo_dim"))
-    wh.replace("trending_repos_enriched", enriched, spread=True)
+    wh.replace("trending_repos_enriched", enriched, layout="by_day")
     languages_daily = trending_languages_daily(wh.read("trending_repos_enriched"), params.top_k)
-    wh.replace("trending_languages_daily", languages_daily, spread=True)
+    wh.replace("trending_languages_daily", languages_daily, layout="by_day")
     return wh.read("trending_repos_enriched")
 
 
@@ -203,7 +204,7 @@ def refresh_day_marts(
     earlier score.
     """
     day = as_date(day)
-    wh.replace_day("stg_github_events", stage_events(_on(wh.read("events"), day)), day)
+    wh.replace_day("stg_github_events", stage_events(_on(wh.read("events"), day)), day, cache=False)
     staged = _on(wh.read("stg_github_events"), day)
     wh.replace_day("daily_repo_activity", daily_repo_activity(staged), day)
     activity = wh.read("daily_repo_activity")

@@ -17,6 +17,8 @@ import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,52 +102,79 @@ class Warehouse:
         return self
 
     def read(self, name: str) -> DataFrame:
-        """The table with its declared schema and column order."""
+        """The table with its declared schema and column order; empty if never written."""
         table = self.tables[name]
-        df = self.spark.read.schema(table.schema).parquet(self.path(name))
+        try:
+            df = self.spark.read.schema(table.schema).parquet(self.path(name))
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            df = self.spark.createDataFrame([], table.schema)
         return df.select(*table.columns)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows; nothing already in the table is removed or merged."""
         self._writer(name, self._ordered(name, df)).mode("append").save(self.path(name))
 
-    def replace(self, name: str, df: DataFrame, spread: bool = False) -> None:
+    def replace(self, name: str, df: DataFrame, layout: str | None = None) -> None:
         """Replace the whole table with ``df``.
 
-        With ``spread``, rows are first range-partitioned by day and
-        clustering columns, which gives each day a few large sorted files;
-        without it, each task writes its own rows sorted, with no shuffle.
+        ``layout`` decides how rows reach the writing tasks:
+
+        * ``None``: no shuffle; each task writes its own rows, sorted. Right
+          for input already laid out by day, such as a scan of the raw table.
+        * ``"range"``: range-partitioned by day and clustering columns, so
+          each day gets a few large sorted files. For big aggregated tables.
+        * ``"by_day"``: one task per day, one file per day. For tables that
+          hold few rows per day (scores, rollups, alerts).
         """
         table = self.tables[name]
-        if spread and table.partition:
+        if layout == "range" and table.partition:
             df = df.repartitionByRange(table.partition, *table.cluster_by)
+        elif layout == "by_day" and table.partition:
+            df = df.repartition(table.partition)
+        elif layout is not None and layout not in ("range", "by_day"):
+            raise ValueError(f"unknown layout {layout!r}")
         writer = self._writer(name, self._ordered(name, df))
         writer.mode("overwrite").option("partitionOverwriteMode", "static").save(self.path(name))
 
-    def replace_days(self, name: str, df: DataFrame, days: Iterable[dt.date | str]) -> None:
+    def replace_days(
+        self, name: str, df: DataFrame, days: Iterable[dt.date | str], cache: bool = True
+    ) -> None:
         """Replace the given days with the rows ``df`` has for them.
 
         Days with rows are written by a dynamic partition overwrite: Spark
         writes them into a staging folder and swaps each day's folder in at
         job commit, so readers never see a mix of old and new files. Days
         without rows are cleared. Every other day stays as it was.
+
+        Finding which days have rows is one extra pass; with ``cache`` the
+        rows are kept (memory, then local disk) between that pass and the
+        write, so their plan runs once. Callers whose rows are cheap to
+        rescan, such as a shard extract, pass ``cache=False``.
         """
         table = self.tables[name]
         wanted = sorted({as_date(d) for d in days})
         if not wanted:
             return
         rows = df.where(F.col(table.partition).isin(wanted))
-        present = {r[0] for r in rows.select(table.partition).distinct().collect()}
-        if present:
-            writer = self._writer(name, self._ordered(name, rows))
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path(name))
+        if cache:
+            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            present = {r[0] for r in rows.select(table.partition).distinct().collect()}
+            if present:
+                writer = self._writer(name, self._ordered(name, rows))
+                writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path(name))
+        finally:
+            if cache:
+                rows.unpersist()
         for day in wanted:
             if day not in present:
                 self._clear_day(name, day)
 
-    def replace_day(self, name: str, df: DataFrame, day: dt.date | str) -> None:
+    def replace_day(self, name: str, df: DataFrame, day: dt.date | str, cache: bool = True) -> None:
         """Replace one day; see :meth:`replace_days`."""
-        self.replace_days(name, df, [day])
+        self.replace_days(name, df, [day], cache)
 
     def _clear_day(self, name: str, day: dt.date) -> None:
         table = self.tables[name]

@@ -1,0 +1,95 @@
+"""Every job with a DuckDB statement of its result, compared on the dirty tables.
+
+The ``odd`` tables hold NULLs, repeated rows and repeated keys; ``sf0.01`` is
+a clean sample. Floats are compared after rounding to nine places.
+"""
+
+from __future__ import annotations
+
+import os
+
+import duckdb
+import pytest
+
+from repopulse import jobs
+from repopulse.operators import duckdb_sql as op
+from repopulse.plans import duckdb_sql as pl
+from tests.conftest import bag
+
+CASES = {
+    "daily_repo_activity": (jobs.daily_repo_activity, op.DAILY_REPO_ACTIVITY),
+    "active_repos": (jobs.active_repos, op.ACTIVE_REPOS),
+    "active_repo_languages": (jobs.active_repo_languages, op.ACTIVE_REPO_LANGUAGES),
+    "active_repo_licenses": (jobs.active_repo_licenses, op.ACTIVE_REPO_LICENSES),
+    "primary_language": (jobs.primary_language, op.PRIMARY_LANGUAGE),
+    "repo_dim": (jobs.repo_dim, op.REPO_DIM),
+    "metadata_duplicates": (jobs.metadata_duplicates, op.METADATA_DUPLICATES),
+    "trailing_history": (jobs.trailing_history, op.TRAILING_HISTORY),
+    "trailing_baseline": (jobs.trailing_baseline, op.TRAILING_BASELINE),
+    "growth_ratios": (jobs.growth_ratios, op.GROWTH_RATIOS),
+    "z_scores": (jobs.z_scores, op.Z_SCORES),
+    "trend_score": (jobs.trend_score, op.TREND_SCORE),
+    "trending_repos_daily": (jobs.trending_repos_daily, op.TRENDING_REPOS_DAILY),
+    "score_one_day": (jobs.score_one_day, op.SCORE_ONE_DAY),
+    "trending_repos_enriched": (jobs.trending_repos_enriched, op.TRENDING_REPOS_ENRICHED),
+    "trending_languages_daily": (jobs.trending_languages_daily, op.TRENDING_LANGUAGES_DAILY),
+    "language_top_repos": (jobs.language_top_repos, op.LANGUAGE_TOP_REPOS),
+    "repo_alert_candidates": (jobs.repo_alert_candidates, op.REPO_ALERT_CANDIDATES),
+    "repo_severity": (jobs.repo_severity, op.REPO_SEVERITY),
+    "language_severity": (jobs.language_severity, op.LANGUAGE_SEVERITY),
+    "repo_alerts": (jobs.repo_alerts, op.REPO_ALERTS),
+    "language_alerts": (jobs.language_alerts, op.LANGUAGE_ALERTS),
+    "alerts_daily": (jobs.alerts_daily, op.ALERTS_DAILY),
+    "alerts_all_days": (jobs.alerts_all_days, op.ALERTS_ALL_DAYS),
+    "scan_day_shard": (jobs.scan_day_shard, op.SCAN_DAY_SHARD),
+    "extract_day": (jobs.extract_day, op.EXTRACT_DAY),
+    "stage_events": (jobs.stage_events, op.STAGE_EVENTS),
+    "event_type_counts": (jobs.event_type_counts, op.EVENT_TYPE_COUNTS),
+    "shard_quality_report": (jobs.shard_quality_report, op.SHARD_QUALITY_REPORT),
+    "duplicate_events": (jobs.duplicate_events, op.DUPLICATE_EVENTS),
+    "scan_repo_metadata": (jobs.scan_repo_metadata, op.SCAN_REPO_METADATA),
+    "summary_top_lists": (jobs.summary_top_lists, op.SUMMARY_TOP_LISTS),
+    "summary_counts": (jobs.summary_counts, op.SUMMARY_COUNTS),
+    "daily_summary": (jobs.daily_summary, op.DAILY_SUMMARY),
+    "get_trending_repos": (jobs.get_trending_repos, op.GET_TRENDING_REPOS),
+    "get_trending_languages": (jobs.get_trending_languages, op.GET_TRENDING_LANGUAGES),
+    "get_alerts": (jobs.get_alerts, op.GET_ALERTS),
+    "get_summary": (jobs.get_summary, op.GET_SUMMARY),
+    "append_events": (jobs.append_events, pl.APPEND_EVENTS),
+    "ingest_day": (jobs.ingest_day, pl.INGEST_DAY),
+    "replace_table": (jobs.replace_table, pl.REPLACE_TABLE),
+    "replace_day_partition": (jobs.replace_day_partition, pl.REPLACE_DAY_PARTITION),
+    "rebuild_marts": (jobs.rebuild_marts, pl.REBUILD_MARTS),
+    "refresh_day_marts": (jobs.refresh_day_marts, pl.REFRESH_DAY_MARTS),
+    "publish_day": (jobs.publish_day, pl.PUBLISH_DAY),
+    "run_day": (jobs.run_day, pl.RUN_DAY),
+    "backfill_days": (jobs.backfill_days, pl.BACKFILL_DAYS),
+    "republish_affected_days": (jobs.republish_affected_days, pl.REPUBLISH_AFFECTED_DAYS),
+    "stream_ingest_events": (jobs.stream_ingest_events, pl.STREAM_INGEST_EVENTS),
+    "stream_daily_activity": (jobs.stream_daily_activity, pl.STREAM_DAILY_ACTIVITY),
+    "stream_repo_alerts": (jobs.stream_repo_alerts, pl.STREAM_REPO_ALERTS),
+}
+
+
+@pytest.fixture(scope="module", params=["odd", "sf0.01"])
+def tables(request, data_root):
+    folder = f"{data_root}/{request.param}"
+    con = duckdb.connect()
+    for name in ("archive_events", "repo_languages", "repo_licenses"):
+        con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+    yield folder, con
+    con.close()
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_its_sql(spark, tables, name):
+    folder, con = tables
+    job, sql = CASES[name]
+    got = bag(job(spark, folder).collect())
+    want = bag(con.sql(sql).fetchall())
+    assert len(got) == len(want)
+    assert got == want
+
+
+def test_the_dirty_tables_are_present(data_root):
+    assert os.path.exists(f"{data_root}/odd/archive_events.parquet")

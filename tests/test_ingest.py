@@ -121,3 +121,17 @@ def test_duplicates_report_copies_shards_and_sameness(spark):
         2: (2, ["20240120"], True),
         3: (2, ["20240120"], False),
     }
+
+
+def test_actor_estimates_stay_within_their_bounds(spark):
+    groups = spark.range(0, 400_000).select(
+        F.lit(DAY).alias("event_date"),
+        (F.col("id") % 7).cast("string").alias("repo_name"),
+        F.concat(F.lit("u"), (F.col("id") % (F.col("id") % 7 * 20_000 + 1)).cast("string")).alias("actor_login"),
+        F.lit("PushEvent").alias("event_type"),
+    )
+    exact = {r.repo_name: r.actors_unique for r in daily_repo_activity(groups).collect()}
+    approx = {r.repo_name: r.actors_estimate for r in approx_daily_repo_activity(groups).collect()}
+    assert exact["0"] == approx["0"] == 1
+    for repo, n in exact.items():
+        assert abs(approx[repo] - n) <= 0.05 * n

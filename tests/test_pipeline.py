@@ -43,8 +43,8 @@ def test_append_twice_doubles_every_row(spark, src, day):
 def test_replace_table_keeps_only_the_last_write(spark, src):
     wh = jobs.new_warehouse(spark)
     wh.replace("daily_repo_activity", src.activity.limit(5))
-    wh.replace("daily_repo_activity", src.activity, spread=True)
-    wh.replace("daily_repo_activity", src.activity, spread=True)
+    wh.replace("daily_repo_activity", src.activity, layout="range")
+    wh.replace("daily_repo_activity", src.activity, layout="range")
     assert bag(wh.read("daily_repo_activity").collect()) == bag(src.activity.collect())
 
 
