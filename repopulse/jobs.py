@@ -196,6 +196,11 @@ def duplicate_events(spark, source_dir):
     return qa.duplicate_events(inputs(spark, source_dir).archive)
 
 
+def repo_renames(spark, source_dir):
+    """Repository ids seen under more than one name."""
+    return qa.repo_renames(inputs(spark, source_dir).archive)
+
+
 def scan_repo_metadata(spark, source_dir):
     """Both metadata snapshots, tagged by source."""
     i = inputs(spark, source_dir)
@@ -526,7 +531,8 @@ def republish_affected_days(spark, source_dir, day=None, now=None):
     """
     i = inputs(spark, source_dir)
     day = as_date(day) if day is not None else i.latest_day() - dt.timedelta(days=DEFAULT.lookback_days)
-    wh = built_warehouse(spark, i)
+    wh = new_warehouse(spark)
+    wh.replace("events", i.raw)
     return daily.republish_affected_days(
         wh, i.archive, i.languages, i.licenses, day, DEFAULT, _now(i, now)
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions import count_when, utc_date
@@ -76,3 +76,30 @@ def duplicate_events(archive: DataFrame) -> DataFrame:
     return per_id.where(F.col("copies") >= 2).select(
         "event_id", "copies", "shards", F.col("_low").eqNullSafe(F.col("_high")).alias("identical")
     )
+
+
+def repo_renames(archive: DataFrame) -> DataFrame:
+    """Repository ids seen under more than one name, each name with its span.
+
+    Scores and metadata key on the exact name, so a renamed repository's
+    history splits at the rename and its baseline starts again. Counts only
+    records that extraction keeps. One row per (id, name) of such an id:
+    the first and last day and the number of events under that name, and
+    how many names the id had. Aggregated per (id, name) first, so the
+    window over an id holds one row per name.
+    """
+    shard_day = F.to_date(F.col("shard"), "yyyyMMdd")
+    kept = archive.where(
+        (utc_date(F.col("created_at")) == shard_day)
+        & F.col("repo.id").isNotNull()
+        & F.col("repo.name").isNotNull()
+    )
+    per_name = kept.groupBy(
+        F.col("repo.id").alias("repo_id"), F.col("repo.name").alias("repo_name")
+    ).agg(
+        F.min(shard_day).alias("first_day"),
+        F.max(shard_day).alias("last_day"),
+        F.count(F.lit(1)).alias("events"),
+    )
+    names = F.count(F.lit(1)).over(Window.partitionBy("repo_id"))
+    return per_name.withColumn("names", names).where(F.col("names") > 1)

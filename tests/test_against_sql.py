@@ -47,6 +47,7 @@ CASES = {
     "event_type_counts": (jobs.event_type_counts, op.EVENT_TYPE_COUNTS),
     "shard_quality_report": (jobs.shard_quality_report, op.SHARD_QUALITY_REPORT),
     "duplicate_events": (jobs.duplicate_events, op.DUPLICATE_EVENTS),
+    "repo_renames": (jobs.repo_renames, op.REPO_RENAMES),
     "scan_repo_metadata": (jobs.scan_repo_metadata, op.SCAN_REPO_METADATA),
     "summary_top_lists": (jobs.summary_top_lists, op.SUMMARY_TOP_LISTS),
     "summary_counts": (jobs.summary_counts, op.SUMMARY_COUNTS),
