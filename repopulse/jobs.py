@@ -31,7 +31,7 @@ from repopulse import schemas
 from repopulse.params import TrendParams
 from repopulse.plans import daily
 from repopulse.plans.warehouse import Warehouse
-from repopulse.session import as_date, day_close, scratch_root, use_utc
+from repopulse.session import as_date, day_close, materialized, scratch_root, use_utc
 from repopulse.sources import archive as src
 
 DEFAULT = TrendParams()
@@ -89,12 +89,16 @@ class Inputs:
         return Inputs(self.archive.where(shards), self.languages, self.licenses)
 
     def day_marts(self, day: dt.date, params: TrendParams = DEFAULT) -> tuple[DataFrame, DataFrame]:
-        """Enriched and language rows of one day, from the day's window alone."""
+        """Enriched and language rows of one day, from the day's window alone.
+
+        The enriched rows are materialized once, since the language rollup
+        and the readers each take a branch of them.
+        """
         w = self.window(day, params)
         scored = sc.score_one_day(
             w.activity, day, params.lookback_days, params.min_events, params.weights
         )
-        enriched = enr.enrich_with_metadata(scored, self.languages, self.licenses)
+        enriched = materialized(enr.enrich_with_metadata(scored, self.languages, self.licenses))
         return enriched, ro.trending_languages_daily(enriched, params.top_k)
 
 
@@ -324,7 +328,8 @@ def trending_languages_daily(spark, source_dir):
     """Build the language-day table; read it back."""
     i = inputs(spark, source_dir)
     wh = new_warehouse(spark)
-    wh.replace("trending_languages_daily", ro.trending_languages_daily(i.enriched()), layout="by_day")
+    enriched = materialized(i.enriched())
+    wh.replace("trending_languages_daily", ro.trending_languages_daily(enriched), layout="by_day")
     return wh.read("trending_languages_daily")
 
 
@@ -353,7 +358,7 @@ def repo_severity(spark, source_dir):
 def language_severity(spark, source_dir):
     """Severity of every language-day."""
     i = inputs(spark, source_dir)
-    return al.language_severity(ro.trending_languages_daily(i.enriched()), DEFAULT)
+    return al.language_severity(ro.trending_languages_daily(materialized(i.enriched())), DEFAULT)
 
 
 def repo_alerts(spark, source_dir, day=None, now=None):
@@ -382,7 +387,7 @@ def alerts_daily(spark, source_dir, day=None, now=None):
 
 def _all_alerts(spark, i: Inputs, now) -> Warehouse:
     wh = new_warehouse(spark)
-    enriched = i.enriched()
+    enriched = materialized(i.enriched())
     alerts = al.alerts_all_days(enriched, ro.trending_languages_daily(enriched), DEFAULT, now)
     wh.replace("alerts_daily", alerts, layout="by_day")
     return wh

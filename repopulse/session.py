@@ -6,7 +6,7 @@ import datetime as dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = dt.timezone.utc
 
@@ -44,13 +44,7 @@ def shard_name(day: dt.date) -> str:
     return day.strftime("%Y%m%d")
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """A fresh folder for one run's tables, inside the session's checkpoint dir.
-
-    The checkpoint dir is the cluster's shared folder. When it is unset, which
-    only happens in local sessions such as tests, a new local temporary folder
-    is made and set as the checkpoint dir.
-    """
+def _checkpoint_base(spark: SparkSession) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
@@ -59,6 +53,28 @@ def scratch_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         base = tempfile.mkdtemp(prefix="repopulse-")
-        spark.sparkContext.setCheckpointDir(base)
         spark.conf.set("spark.checkpoint.dir", base)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved in the checkpoint dir, lineage cut.
+
+    For results that several branches of a plan read: without it each
+    branch would recompute the whole chain from the source scan.
+    """
+    _checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """A fresh folder for one run's tables, inside the session's checkpoint dir.
+
+    The checkpoint dir is the cluster's shared folder. When it is unset, which
+    only happens in local sessions such as tests, a new local temporary folder
+    is made and set as the checkpoint dir.
+    """
+    base = _checkpoint_base(spark)
     return f"{base.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
