@@ -333,6 +333,12 @@ def trending_languages_daily(spark, source_dir):
     return wh.read("trending_languages_daily")
 
 
+def language_distinct_actors(spark, source_dir):
+    """Distinct actors per day and primary language of the scored repositories."""
+    i = inputs(spark, source_dir)
+    return ro.language_distinct_actors(i.staged, i.enriched())
+
+
 def language_top_repos(spark, source_dir):
     """The five best repositories of each day and language."""
     return ro.language_top_repos(inputs(spark, source_dir).enriched(), DEFAULT.top_k)

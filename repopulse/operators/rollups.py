@@ -60,3 +60,19 @@ def trending_languages_daily(enriched: DataFrame, k: int = 5) -> DataFrame:
         "total_trend_score",
         "top_repos",
     )
+
+
+def language_distinct_actors(staged: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Distinct actors per day and primary language of the scored repositories.
+
+    ``actors_today_total`` adds up each repository's distinct actors, so a
+    person active in two repositories of a language counts twice; this is
+    the count of distinct people. Actor pairs are deduplicated per (day,
+    repository) before the join, with map-side combining, so a busy
+    repository sends each of its actors once per day; the count per
+    language is then a two-phase distinct aggregation.
+    """
+    pairs = staged.select("event_date", "repo_name", "actor_login").distinct()
+    labels = enriched.select("event_date", "repo_name", "primary_language").distinct()
+    joined = pairs.join(labels, ["event_date", "repo_name"], "inner")
+    return joined.groupBy(*_GROUP).agg(F.count_distinct("actor_login").alias("actors_distinct"))

@@ -15,28 +15,29 @@ _DATE = T.DateType()
 _TS = T.TimestampType()
 
 
-def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+def struct_of(*fields: tuple[str, T.DataType]) -> T.StructType:
+    """A struct type of the given (name, type) fields, all nullable."""
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
-LANGUAGE_ELEMENT = _struct(("name", _S), ("bytes", _L))
+LANGUAGE_ELEMENT = struct_of(("name", _S), ("bytes", _L))
 LANGUAGE_ARRAY = T.ArrayType(LANGUAGE_ELEMENT, True)
 
 # One delivered record of a day shard.
-ARCHIVE_EVENT = _struct(
+ARCHIVE_EVENT = struct_of(
     ("event_id", _L),
     ("shard", _S),
     ("created_at", _TS),
     ("type", _S),
-    ("repo", _struct(("id", _L), ("name", _S))),
-    ("actor", _struct(("id", _L), ("login", _S))),
+    ("repo", struct_of(("id", _L), ("name", _S))),
+    ("actor", struct_of(("id", _L), ("login", _S))),
     ("payload", _S),
 )
 
-REPO_LANGUAGES = _struct(("repo_name", _S), ("language", LANGUAGE_ARRAY))
-REPO_LICENSES = _struct(("repo_name", _S), ("license", _S))
+REPO_LANGUAGES = struct_of(("repo_name", _S), ("language", LANGUAGE_ARRAY))
+REPO_LICENSES = struct_of(("repo_name", _S), ("license", _S))
 
-RAW_EVENTS = _struct(
+RAW_EVENTS = struct_of(
     ("event_date", _DATE),
     ("created_at", _TS),
     ("type", _S),
@@ -45,7 +46,7 @@ RAW_EVENTS = _struct(
     ("payload", _S),
 )
 
-STAGED_EVENTS = _struct(
+STAGED_EVENTS = struct_of(
     ("event_date", _DATE),
     ("created_at", _TS),
     ("event_type", _S),
@@ -54,7 +55,7 @@ STAGED_EVENTS = _struct(
     ("payload", _S),
 )
 
-DAILY_ACTIVITY = _struct(
+DAILY_ACTIVITY = struct_of(
     ("event_date", _DATE),
     ("repo_name", _S),
     ("events_total", _L),
@@ -66,14 +67,14 @@ DAILY_ACTIVITY = _struct(
     ("forks", _L),
 )
 
-REPO_DIM = _struct(
+REPO_DIM = struct_of(
     ("repo_name", _S),
     ("primary_language", _S),
     ("all_languages", LANGUAGE_ARRAY),
     ("license", _S),
 )
 
-TRENDING_REPOS = _struct(
+TRENDING_REPOS = struct_of(
     ("event_date", _DATE),
     ("repo_name", _S),
     ("events_today", _L),
@@ -94,7 +95,7 @@ TRENDING_REPOS = _struct(
     ("trend_score", _D),
 )
 
-ENRICHED_REPOS = _struct(
+ENRICHED_REPOS = struct_of(
     ("event_date", _DATE),
     ("repo_name", _S),
     ("primary_language", _S),
@@ -107,7 +108,7 @@ ENRICHED_REPOS = _struct(
     ("trend_score", _D),
 )
 
-TOP_REPO = _struct(
+TOP_REPO = struct_of(
     ("repo_name", _S),
     ("trend_score", _D),
     ("events_today", _L),
@@ -115,7 +116,7 @@ TOP_REPO = _struct(
     ("stars_today", _L),
 )
 
-LANGUAGE_DAYS = _struct(
+LANGUAGE_DAYS = struct_of(
     ("event_date", _DATE),
     ("primary_language", _S),
     ("trending_repos_count", _L),
@@ -127,7 +128,7 @@ LANGUAGE_DAYS = _struct(
     ("top_repos", T.ArrayType(TOP_REPO, True)),
 )
 
-ALERTS = _struct(
+ALERTS = struct_of(
     ("event_date", _DATE),
     ("alert_type", _S),
     ("entity", _S),
@@ -142,7 +143,7 @@ ALERTS = _struct(
     ("created_at", _TS),
 )
 
-DAILY_SUMMARY = _struct(
+DAILY_SUMMARY = struct_of(
     ("event_date", _DATE),
     ("summary_text", _S),
     ("top_repos", T.ArrayType(_S, True)),

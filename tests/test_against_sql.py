@@ -34,6 +34,7 @@ CASES = {
     "trending_repos_enriched": (jobs.trending_repos_enriched, op.TRENDING_REPOS_ENRICHED),
     "trending_languages_daily": (jobs.trending_languages_daily, op.TRENDING_LANGUAGES_DAILY),
     "language_top_repos": (jobs.language_top_repos, op.LANGUAGE_TOP_REPOS),
+    "language_distinct_actors": (jobs.language_distinct_actors, op.LANGUAGE_DISTINCT_ACTORS),
     "repo_alert_candidates": (jobs.repo_alert_candidates, op.REPO_ALERT_CANDIDATES),
     "repo_severity": (jobs.repo_severity, op.REPO_SEVERITY),
     "language_severity": (jobs.language_severity, op.LANGUAGE_SEVERITY),
