@@ -110,7 +110,7 @@ def publish_days(
     wh.replace_days("alerts_daily", alerts_all_days(enriched, languages, params, now, wanted), wanted)
     alerts = wh.read("alerts_daily")
     summaries = daily_summaries(enriched, languages, alerts, wanted, params, now)
-    wh.replace_days("daily_summary", summaries, wanted)
+    wh.replace_days("daily_summary", summaries, wanted, cache=False, every_day_present=True)
     return wh.read("alerts_daily").where(F.col("event_date").isin(wanted))
 
 

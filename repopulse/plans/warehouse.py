@@ -139,7 +139,12 @@ class Warehouse:
         writer.mode("overwrite").option("partitionOverwriteMode", "static").save(self.path(name))
 
     def replace_days(
-        self, name: str, df: DataFrame, days: Iterable[dt.date | str], cache: bool = True
+        self,
+        name: str,
+        df: DataFrame,
+        days: Iterable[dt.date | str],
+        cache: bool = True,
+        every_day_present: bool = False,
     ) -> None:
         """Replace the given days with the rows ``df`` has for them.
 
@@ -151,13 +156,19 @@ class Warehouse:
         Finding which days have rows is one extra pass; with ``cache`` the
         rows are kept (memory, then local disk) between that pass and the
         write, so their plan runs once. Callers whose rows are cheap to
-        rescan, such as a shard extract, pass ``cache=False``.
+        rescan, such as a shard extract, pass ``cache=False``; callers whose
+        rows cover every day by construction, such as summaries, pass
+        ``every_day_present=True`` and skip the pass.
         """
         table = self.tables[name]
         wanted = sorted({as_date(d) for d in days})
         if not wanted:
             return
         rows = df.where(F.col(table.partition).isin(wanted))
+        if every_day_present:
+            writer = self._writer(name, self._ordered(name, rows))
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path(name))
+            return
         if cache:
             rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:

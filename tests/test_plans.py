@@ -57,3 +57,16 @@ def test_whole_pipeline_has_no_python_or_cartesian_steps(src):
     text = plan(src.enriched())
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text
+
+
+def test_no_step_funnels_all_rows_into_one_partition(spark, src):
+    from repopulse.operators.alerts import alerts_all_days
+    from repopulse.operators.rollups import trending_languages_daily
+    from repopulse.operators.summary import daily_summaries
+
+    enriched = src.enriched()
+    languages = trending_languages_daily(enriched)
+    alerts = alerts_all_days(enriched, languages)
+    days = [dt.date(2025, 9, 10), dt.date(2025, 9, 11)]
+    for df in (enriched, languages, alerts, daily_summaries(enriched, languages, alerts, days)):
+        assert "SinglePartition" not in plan(df)
