@@ -433,9 +433,10 @@ def day_warehouse(spark, i: Inputs, day: dt.date, params: TrendParams = DEFAULT)
     """
     wh = new_warehouse(spark)
     enriched, _ = i.day_marts(day, params)
-    wh.replace_day("trending_repos_enriched", enriched, day)
+    wh.replace_day("trending_repos_enriched", enriched, day, cache=False)
     written = wh.read("trending_repos_enriched").where(F.col("event_date") == F.lit(day))
-    wh.replace_day("trending_languages_daily", ro.trending_languages_daily(written, params.top_k), day)
+    languages = ro.trending_languages_daily(written, params.top_k)
+    wh.replace_day("trending_languages_daily", languages, day, cache=False)
     return wh
 
 
