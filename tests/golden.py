@@ -1,4 +1,4 @@
-"""A hand-built day of activity and metadata with known scores and alerts.
+"""A hand-built day of activity and metadata, made up for the tests, with known scores.
 
 Activity is given as (days before the target day, events, actors, stars); the
 other counters are zero. Each repository exercises one rule.

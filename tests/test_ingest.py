@@ -15,7 +15,7 @@ from tests.conftest import archive_rows, bag
 
 DAY = dt.date(2024, 1, 20)
 
-# One shard with boundary instants, a repeat, NULL fields and a next-day row.
+# One shard, made up for the test: boundary instants, a repeat, NULL fields and a next-day row.
 SHARD = [
     (1, "20240120", "2024-01-20 00:00:00", "PushEvent", "a/x", "u1", "{}"),
     (2, "20240120", "2024-01-20 09:00:00", "PushEvent", "a/x", "u1", "{}"),
