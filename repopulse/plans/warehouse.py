@@ -191,4 +191,4 @@ class Warehouse:
         table = self.tables[name]
         empty = self.spark.createDataFrame([], table.data_schema)
         folder = f"{self.path(name)}/{table.partition}={day.isoformat()}"
-        empty.write.mode("overwrite").parquet(folder)
+        empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
