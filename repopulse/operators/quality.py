@@ -29,12 +29,14 @@ def shard_quality_report(archive: DataFrame) -> DataFrame:
 
     ``extracted + misdated + no_timestamp = rows``; ``staged`` summed over
     shards is the staged row count; ``repeated`` is rows minus distinct event
-    ids. One aggregation; its single distinct count is combined map-side.
+    ids. The rule counters are one map-side-combined aggregation per shard;
+    the distinct ids are counted apart, so the large (shard, id) shuffle
+    carries two columns instead of every counter.
     """
     on_day = utc_date(F.col("created_at")) == F.to_date(F.col("shard"), "yyyyMMdd")
     repo = F.col("repo.name").isNotNull()
     actor = F.col("actor.login").isNotNull()
-    report = archive.groupBy("shard").agg(
+    counters = archive.groupBy("shard").agg(
         F.count(F.lit(1)).alias("rows"),
         count_when(on_day).alias("extracted"),
         count_when(F.col("created_at").isNotNull() & ~on_day).alias("misdated"),
@@ -42,9 +44,11 @@ def shard_quality_report(archive: DataFrame) -> DataFrame:
         count_when(on_day & ~repo).alias("no_repo"),
         count_when(on_day & ~actor).alias("no_actor"),
         count_when(on_day & repo & actor).alias("staged"),
-        F.count_distinct("event_id").alias("_ids"),
     )
-    return report.select(
+    ids = archive.select("shard", "event_id").distinct().groupBy("shard").agg(
+        F.count(F.lit(1)).alias("_ids")
+    )
+    return counters.join(ids, "shard").select(
         "shard", "rows", "extracted", "misdated", "no_timestamp",
         "no_repo", "no_actor", "staged",
         (F.col("rows") - F.col("_ids")).alias("repeated"),
@@ -54,27 +58,32 @@ def shard_quality_report(archive: DataFrame) -> DataFrame:
 def duplicate_events(archive: DataFrame) -> DataFrame:
     """Event ids delivered more than once: copies, shards and whether alike.
 
-    Copies are compared through a fingerprint of their content: the
-    timestamp in microseconds, type, repository, actor and a SHA-256 of the
-    payload, so the shuffle carries a few small fields per record and never
-    the payload itself. ``identical`` holds when the smallest and the largest
-    fingerprint of an id agree, NULL agreeing with NULL.
+    Most ids occur once, so every record crosses the shuffle; each carries
+    only its id, shard and a 32-byte SHA-256 digest of its content (the
+    timestamp in microseconds, type, repository, actor and payload, as JSON
+    with every field keyed by name, so NULLs and field boundaries are
+    unambiguous), never the payload itself. ``identical`` holds when the
+    smallest and largest digest of an id agree; two different contents share
+    a digest with probability about 2**-256.
     """
-    fingerprint = F.struct(
-        F.unix_micros("created_at").alias("t"),
-        "type",
-        "repo",
-        "actor",
-        F.sha2(F.col("payload"), 256).alias("p"),
+    content = F.to_json(
+        F.struct(
+            F.unix_micros("created_at").alias("t"),
+            "type",
+            "repo",
+            "actor",
+            "payload",
+        )
     )
+    digest = F.unhex(F.sha2(content, 256))
     per_id = archive.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.array_sort(F.collect_set("shard")).alias("shards"),
-        F.min(fingerprint).alias("_low"),
-        F.max(fingerprint).alias("_high"),
+        F.min(digest).alias("_low"),
+        F.max(digest).alias("_high"),
     )
     return per_id.where(F.col("copies") >= 2).select(
-        "event_id", "copies", "shards", F.col("_low").eqNullSafe(F.col("_high")).alias("identical")
+        "event_id", "copies", "shards", (F.col("_low") == F.col("_high")).alias("identical")
     )
 
 
