@@ -596,9 +596,12 @@ def stream_daily_activity(spark, source_dir):
 
 
 def stream_repo_alerts(spark, source_dir, now=None):
-    """Stream the archive and publish each completed day's alerts; read them back."""
+    """Stream the archive, publish each completed day's alerts, then the last day; read back."""
+    from repopulse.streaming import publish_remaining
     from repopulse.streaming import stream_repo_alerts as run
 
     i, records, tables, wh = _stream_setup(spark, source_dir)
-    run(records, tables, wh, i.languages, i.licenses, DEFAULT, _now(i, now)).awaitTermination()
+    stamp = _now(i, now)
+    run(records, tables, wh, i.languages, i.licenses, DEFAULT, stamp).awaitTermination()
+    publish_remaining(spark, tables, wh, i.languages, i.licenses, DEFAULT, stamp)
     return wh.read("alerts_daily")

@@ -2,6 +2,8 @@
 
 from repopulse.streaming.events import (
     StreamTables,
+    days_ready,
+    publish_remaining,
     read_archive_stream,
     stream_daily_activity,
     stream_ingest_events,
@@ -10,6 +12,8 @@ from repopulse.streaming.events import (
 
 __all__ = [
     "StreamTables",
+    "days_ready",
+    "publish_remaining",
     "read_archive_stream",
     "stream_daily_activity",
     "stream_ingest_events",

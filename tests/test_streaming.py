@@ -84,11 +84,28 @@ def test_a_replayed_batch_is_not_counted_twice(spark, src):
     assert bag(wh.read("daily_repo_activity").collect()) == bag(src.activity.collect())
 
 
-def test_alerts_after_restart_equal_all_days(spark, shard_files, src):
-    _, wh = _run_in_two_parts(
-        spark, shard_files,
-        lambda r, t, w: ev.stream_repo_alerts(r, t, w, src.languages, src.licenses, PARAMS, NOW),
-    )
+def test_alerts_wait_for_the_next_shard_and_match_all_days(spark, shard_files, src):
+    tables_holder = {}
+
+    def start(records, tables, wh):
+        tables_holder["tables"], tables_holder["wh"] = tables, wh
+        return ev.stream_repo_alerts(records, tables, wh, src.languages, src.licenses, PARAMS, NOW)
+
+    tables, wh = _run_in_two_parts(spark, shard_files, start)
+    newest = max(ev._distinct_days(wh.read("daily_repo_activity")))
+    assert newest not in ev._published_days(spark, tables)
+    assert ev.publish_remaining(spark, tables, wh, src.languages, src.licenses, PARAMS, NOW) == [newest]
     enriched = src.enriched(PARAMS)
     expected = al.alerts_all_days(enriched, trending_languages_daily(enriched), PARAMS, NOW)
     assert bag(wh.read("alerts_daily").collect()) == bag(expected.collect())
+    assert ev.publish_remaining(spark, tables, wh, src.languages, src.licenses, PARAMS, NOW) == []
+
+
+def test_days_ready_rules():
+    d = [dt.date(2025, 9, 1) + dt.timedelta(days=i) for i in range(30)]
+    # in order: the newest day waits, earlier unpublished days are ready
+    assert ev.days_ready(set(d[:5]), set(), d[:5], 14, d[4]) == d[:4]
+    # a complete day changed late republishes itself and later published days in reach
+    assert ev.days_ready(set(d[:20]), set(d[:19]), [d[3]], 14, d[19]) == d[3:18]
+    # at the end every unpublished day is ready
+    assert ev.days_ready(set(d[:5]), set(d[:4]), [], 14, None) == [d[4]]
