@@ -107,7 +107,7 @@ class Warehouse:
         try:
             df = self.spark.read.schema(table.schema).parquet(self.path(name))
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
+            if err.getCondition() != "PATH_NOT_FOUND":
                 raise
             df = self.spark.createDataFrame([], table.schema)
         return df.select(*table.columns)
