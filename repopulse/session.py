@@ -45,18 +45,16 @@ def shard_name(day: dt.date) -> str:
 
 
 def _checkpoint_base(spark: SparkSession) -> str:
+    """The shared folder: the session's setting, or a temporary folder in a local session."""
+    context = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        base = tempfile.mkdtemp(prefix="repopulse-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
-    return base
+    if not context.getCheckpointDir():
+        if not base:
+            if not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+            base = tempfile.mkdtemp(prefix="repopulse-")
+        context.setCheckpointDir(base)
+    return base or context.getCheckpointDir()
 
 
 def materialized(df: DataFrame) -> DataFrame:
@@ -74,7 +72,7 @@ def scratch_root(spark: SparkSession) -> str:
 
     The checkpoint dir is the cluster's shared folder. When it is unset, which
     only happens in local sessions such as tests, a new local temporary folder
-    is made and set as the checkpoint dir.
+    is made and used as the checkpoint dir.
     """
     base = _checkpoint_base(spark)
     return f"{base.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
