@@ -219,7 +219,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     candidates = _candidates(sketches.select("doc_id", "n_shingles", "sketch"), similarity)
     links = _links(candidates.join(docs, "doc_id"), shingle_words, similarity)
     roots = components(links)
-    first = F.coalesce("first", "doc_id")
+    first = F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id"))
     return (
         classes.select("doc_id", "n_shingles", first.alias("node"))
         .join(roots, "node", "left")
