@@ -115,7 +115,7 @@ def utc_date(ts: Column) -> Column:
 
 def utc_text(ts: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS[.fraction]+00' in UTC; trailing zeros dropped."""
-    wall = F.convert_timezone(
-        F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")
-    )
+    seconds = F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    zero = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    wall = zero + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
     return F.concat(wall.cast("string"), F.lit("+00"))

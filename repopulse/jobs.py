@@ -563,15 +563,14 @@ def refresh_day_marts(spark, source_dir, day=None):
 
 # Streaming ----------------------------------------------------------------
 
-_ARCHIVE_FILE = "archive_events.parquet"
-
-
 def _stream_setup(spark, source_dir):
     from repopulse.streaming import StreamTables, read_archive_stream
 
     i = inputs(spark, source_dir)
     root = scratch_root(spark)
-    records = read_archive_stream(spark, source_dir, _ARCHIVE_FILE)
+    # With the star the path may be a file or a folder of files.
+    source_dir = source_dir.rstrip("/")
+    records = read_archive_stream(spark, f"{source_dir}/archive_events.parquet*", base=source_dir)
     return i, records, StreamTables(root), Warehouse(spark, root)
 
 
@@ -579,11 +578,9 @@ def stream_ingest_events(spark, source_dir):
     """Stream the archive into the raw table until caught up; read it back."""
     from repopulse.streaming import stream_ingest_events as run
 
-    _, records, tables, _ = _stream_setup(spark, source_dir)
-    run(records, tables).awaitTermination()
-    return spark.read.schema(schemas.RAW_EVENTS).parquet(tables.raw_events).select(
-        *schemas.names(schemas.RAW_EVENTS)
-    )
+    _, records, tables, wh = _stream_setup(spark, source_dir)
+    run(records, lambda: inputs(spark, source_dir).archive, tables, wh).awaitTermination()
+    return wh.read("events")
 
 
 def stream_daily_activity(spark, source_dir):

@@ -49,10 +49,13 @@ def approx_daily_repo_activity(staged: DataFrame, lg_config_k: int = 14) -> Data
     as exact lists of hashed actors, so they are counted exactly, and has a
     relative standard error of about ``1.04 / sqrt(2**lg_config_k)`` (0.8% at
     the default) once a group is large. Repeated rows never change it.
+
+    The sketch ignores empty strings, so each login enters with a prefix.
     """
+    login = F.concat(F.lit("@"), "actor_login")
     return staged.groupBy("event_date", "repo_name").agg(
         F.count(F.lit(1)).alias("events_total"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("actor_login", lg_config_k)).alias("actors_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(login, lg_config_k)).alias("actors_estimate"),
         *_kind_counts(),
     )
 

@@ -58,13 +58,13 @@ def shard_quality_report(archive: DataFrame) -> DataFrame:
 def duplicate_events(archive: DataFrame) -> DataFrame:
     """Event ids delivered more than once: copies, shards and whether alike.
 
-    Most ids occur once, so every record crosses the shuffle; each carries
-    only its id, shard and a 32-byte SHA-256 digest of its content (the
-    timestamp in microseconds, type, repository, actor and payload, as JSON
-    with every field keyed by name, so NULLs and field boundaries are
-    unambiguous), never the payload itself. ``identical`` holds when the
-    smallest and largest digest of an id agree; two different contents share
-    a digest with probability about 2**-256.
+    Repeated ids are found first, by a hash aggregation over ids and two
+    64-bit digests of each record's content (the timestamp in microseconds,
+    type, repository, actor and payload, as JSON with every field keyed by
+    name, so NULLs and field boundaries are unambiguous). Only their records
+    are read again for the list of shards. ``identical`` holds when all
+    digests of an id agree; two different contents share both with
+    probability about 2**-128.
     """
     content = F.to_json(
         F.struct(
@@ -75,16 +75,24 @@ def duplicate_events(archive: DataFrame) -> DataFrame:
             "payload",
         )
     )
-    digest = F.unhex(F.sha2(content, 256))
-    per_id = archive.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.array_sort(F.collect_set("shard")).alias("shards"),
-        F.min(digest).alias("_low"),
-        F.max(digest).alias("_high"),
+    digested = archive.select("event_id", content.alias("_content")).select(
+        "event_id",
+        F.xxhash64("_content").alias("_a"),
+        F.xxhash64(F.lit("second"), "_content").alias("_b"),
     )
-    return per_id.where(F.col("copies") >= 2).select(
-        "event_id", "copies", "shards", (F.col("_low") == F.col("_high")).alias("identical")
+    alike = (F.min("_a") == F.max("_a")) & (F.min("_b") == F.max("_b"))
+    repeated = (
+        digested.groupBy("event_id")
+        .agg(F.count(F.lit(1)).alias("copies"), alike.alias("identical"))
+        .where(F.col("copies") >= 2)
     )
+    shards = (
+        archive.select("event_id", "shard")
+        .join(repeated.select("event_id"), "event_id", "left_semi")
+        .groupBy("event_id")
+        .agg(F.array_sort(F.collect_set("shard")).alias("shards"))
+    )
+    return repeated.join(shards, "event_id").select("event_id", "copies", "shards", "identical")
 
 
 def repo_renames(archive: DataFrame) -> DataFrame:

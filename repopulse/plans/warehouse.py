@@ -125,14 +125,15 @@ class Warehouse:
           for input already laid out by day, such as a scan of the raw table.
         * ``"range"``: range-partitioned by day and clustering columns, so
           each day gets a few large sorted files. For big aggregated tables.
-        * ``"by_day"``: one task per day, one file per day. For tables that
-          hold few rows per day (scores, rollups, alerts).
+        * ``"by_day"``: rows of a day together, in few files. For tables that
+          hold few rows per day (scores, rollups, alerts). A day too large for
+          one task is split over several.
         """
         table = self.tables[name]
         if layout == "range" and table.partition:
             df = df.repartitionByRange(table.partition, *table.cluster_by)
         elif layout == "by_day" and table.partition:
-            df = df.repartition(table.partition)
+            df = df.hint("rebalance", table.partition)
         elif layout is not None and layout not in ("range", "by_day"):
             raise ValueError(f"unknown layout {layout!r}")
         writer = self._writer(name, self._ordered(name, df))

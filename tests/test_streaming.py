@@ -12,7 +12,9 @@ import pytest
 from repopulse import TrendParams, jobs
 from repopulse.operators import alerts as al
 from repopulse.operators.rollups import trending_languages_daily
+from repopulse.plans import daily
 from repopulse.plans.warehouse import Warehouse
+from repopulse.sources import read_archive
 from repopulse.streaming import StreamTables, read_archive_stream
 from repopulse.streaming import events as ev
 from repopulse.session import UTC
@@ -55,7 +57,7 @@ def _run_in_two_parts(spark, shard_files, start):
     for part in (shard_files[:half], shard_files):
         _feed(part, source)
         records = read_archive_stream(spark, source, "*.parquet", max_files_per_trigger=4)
-        start(records, tables, wh).awaitTermination()
+        start(records, tables, wh, source).awaitTermination()
     return tables, wh
 
 
@@ -65,13 +67,17 @@ def src(spark, data_root):
 
 
 def test_ingest_resumes_without_loss_or_repeats(spark, shard_files, src):
-    tables, _ = _run_in_two_parts(spark, shard_files, lambda r, t, w: ev.stream_ingest_events(r, t))
-    got = spark.read.parquet(tables.raw_events).select(*src.raw.columns)
-    assert bag(got.collect()) == bag(src.raw.collect())
+    _, wh = _run_in_two_parts(spark, shard_files, lambda r, t, w, folder: ev.stream_ingest_events(r, lambda: read_archive(spark, folder), t, w))
+    assert bag(wh.read("events").collect()) == bag(src.raw.collect())
+    # Batch ingest goes on in the same table.
+    day = src.latest_day()
+    daily.ingest_day(wh, src.archive, day)
+    daily.replace_raw_days(wh, src.archive, [day])
+    assert bag(wh.read("events").collect()) == bag(src.raw.collect())
 
 
 def test_activity_after_restart_equals_batch(spark, shard_files, src):
-    _, wh = _run_in_two_parts(spark, shard_files, lambda r, t, w: ev.stream_daily_activity(r, t, w))
+    _, wh = _run_in_two_parts(spark, shard_files, lambda r, t, w, _: ev.stream_daily_activity(r, t, w))
     assert bag(wh.read("daily_repo_activity").collect()) == bag(src.activity.collect())
 
 
@@ -87,7 +93,7 @@ def test_a_replayed_batch_is_not_counted_twice(spark, src):
 def test_alerts_wait_for_the_next_shard_and_match_all_days(spark, shard_files, src):
     tables_holder = {}
 
-    def start(records, tables, wh):
+    def start(records, tables, wh, _):
         tables_holder["tables"], tables_holder["wh"] = tables, wh
         return ev.stream_repo_alerts(records, tables, wh, src.languages, src.licenses, PARAMS, NOW)
 
@@ -109,3 +115,52 @@ def test_days_ready_rules():
     assert ev.days_ready(set(d[:20]), set(d[:19]), [d[3]], 14, d[19]) == d[3:18]
     # at the end every unpublished day is ready
     assert ev.days_ready(set(d[:5]), set(d[:4]), [], 14, None) == [d[4]]
+
+
+def _stored_as(kind, data_root):
+    """A folder of the inputs with the archive as one file, as part files or as shard folders."""
+    source, folder = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="repopulse-layout-")
+    for name in ("repo_languages", "repo_licenses"):
+        os.symlink(f"{source}/{name}.parquet", f"{folder}/{name}.parquet")
+    table = pq.read_table(f"{source}/archive_events.parquet")
+    target = f"{folder}/archive_events.parquet"
+    if kind == "file":
+        pq.write_table(table, target)
+    elif kind == "parts":
+        os.mkdir(target)
+        for i in range(3):
+            pq.write_table(table.slice(i * 400, 400 if i < 2 else None), f"{target}/part-{i}.parquet")
+    else:
+        pq.write_to_dataset(table, target, partition_cols=["shard"])
+    return folder
+
+
+@pytest.mark.parametrize("kind", ["file", "parts", "shards"])
+def test_streams_read_every_archive_layout(spark, data_root, kind):
+    folder = _stored_as(kind, data_root)
+    plain = jobs.inputs(spark, f"{data_root}/sf0.001")
+    assert bag(jobs.stream_ingest_events(spark, folder).collect()) == bag(plain.raw.collect())
+    assert bag(jobs.stream_daily_activity(spark, folder).collect()) == bag(plain.activity.collect())
+    assert bag(jobs.stream_repo_alerts(spark, folder).collect()) == bag(
+        jobs.alerts_all_days(spark, f"{data_root}/sf0.001").collect()
+    )
+
+
+def test_two_streams_share_a_root(spark, shard_files, src):
+    def both(records, tables, wh, _):
+        ev.stream_daily_activity(records, tables, wh).awaitTermination()
+        return ev.stream_repo_alerts(records, tables, wh, src.languages, src.licenses, PARAMS)
+
+    started = dt.datetime.now(UTC)
+    tables, wh = _run_in_two_parts(spark, shard_files, both)
+    assert bag(wh.read("daily_repo_activity").collect()) == bag(src.activity.collect())
+    stamps = {r[0] for r in wh.read("alerts_daily").select("created_at").distinct().collect()}
+    assert len(stamps) > 1 and min(stamps) >= started.replace(tzinfo=None)
+
+
+def test_a_batch_reads_only_its_own_days(spark, src):
+    root = tempfile.mkdtemp(prefix="repopulse-days-")
+    tables, wh = StreamTables(root), Warehouse(spark, root).create()
+    days = ev._update_activity(src.archive, 1, tables, wh)
+    files = ev._read_actor_days(spark, tables, "activity", days[3:5]).inputFiles()
+    assert files and all(any(f"event_date={d}" in f for d in days[3:5]) for f in files)
