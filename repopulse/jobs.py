@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.operators import activity as act
+from repopulse.operators import alert_reports as ar
 from repopulse.operators import alerts as al
 from repopulse.operators import dimensions as dim
 from repopulse.operators import enrichment as enr
 from repopulse.operators import ingest as ing
 from repopulse.operators import quality as qa
 from repopulse.operators import reads as rd
+from repopulse.operators import repair as rp
 from repopulse.operators import rollups as ro
 from repopulse.operators import scoring as sc
 from repopulse.operators import summary as su
@@ -414,6 +416,40 @@ def replace_day_partition(spark, source_dir, day=None, now=None):
     return wh.read("alerts_daily")
 
 
+def alert_episodes(spark, source_dir):
+    """Alerts on consecutive days as one episode each."""
+    return ar.alert_episodes(alerts_all_days(spark, source_dir))
+
+
+def compare_alert_thresholds(spark, source_dir):
+    """How many repository alerts each day would have under other low thresholds."""
+    return ar.compare_alert_thresholds(materialized(inputs(spark, source_dir).enriched()))
+
+
+def _repaired(spark, i: Inputs) -> DataFrame:
+    """Write the repaired events and the records set aside; read the events back."""
+    wh = new_warehouse(spark)
+    judged = materialized(rp.judge_records(i.archive))
+    wh.replace("quarantined_events", judged.where("reason IS NOT NULL"))
+    wh.replace("clean_events", rp.clean_events(judged), layout="by_day")
+    return wh.read("clean_events")
+
+
+def clean_event_history(spark, source_dir):
+    """Each delivered event once, on the day it happened, under its repository's latest name."""
+    return _repaired(spark, inputs(spark, source_dir))
+
+
+def compare_clean_alerts(spark, source_dir):
+    """Repository alerts as published and as they are on the repaired history."""
+    i = inputs(spark, source_dir)
+    activity = act.daily_repo_activity(_repaired(spark, i))
+    scored = sc.trending_repos_daily(activity, DEFAULT.lookback_days, DEFAULT.min_events, DEFAULT.weights)
+    enriched = materialized(enr.enrich_with_metadata(scored, i.languages, i.licenses))
+    corrected = al.alerts_all_days(enriched, ro.trending_languages_daily(enriched), DEFAULT, _now(i, None))
+    return ar.compare_repo_alerts(alerts_all_days(spark, source_dir), corrected)
+
+
 # Summary and reads --------------------------------------------------------
 
 

@@ -12,19 +12,22 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from repopulse.functions import utc_date
 from repopulse.session import as_date, day_start, shard_name
 
 
 def _flatten(rows: DataFrame, event_date) -> DataFrame:
+    """Raw event rows; a payload delivered as a record instead of text becomes its JSON text."""
+    nested = not isinstance(rows.schema["payload"].dataType, T.StringType)
     return rows.select(
         event_date.alias("event_date"),
         "created_at",
         "type",
         F.col("repo.name").alias("repo_name"),
         F.col("actor.login").alias("actor_login"),
-        "payload",
+        (F.to_json("payload") if nested else F.col("payload")).alias("payload"),
     )
 
 

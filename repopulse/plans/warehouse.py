@@ -63,6 +63,8 @@ TABLES: dict[str, Table] = {
         "mart/alerts_daily", schemas.ALERTS, DAY, ("alert_type", "severity", "entity")
     ),
     "daily_summary": Table("mart/daily_summary", schemas.DAILY_SUMMARY, DAY, ()),
+    "clean_events": Table("staging/clean_events", schemas.CLEAN_EVENTS, DAY, ("repo_name",)),
+    "quarantined_events": Table("staging/quarantined_events", schemas.QUARANTINED_EVENTS, None, ("shard",)),
 }
 
 

@@ -155,3 +155,18 @@ DAILY_SUMMARY = struct_of(
 def names(schema: T.StructType) -> list[str]:
     """Column names of a schema, in declared order."""
     return [f.name for f in schema.fields]
+
+#: One row per event, repaired: see repopulse.operators.repair.
+CLEAN_EVENTS = struct_of(
+    ("event_id", T.LongType()),
+    ("event_date", T.DateType()),
+    ("created_at", T.TimestampType()),
+    ("event_type", T.StringType()),
+    ("repo_id", T.LongType()),
+    ("repo_name", T.StringType()),
+    ("actor_login", T.StringType()),
+    ("payload", T.StringType()),
+)
+
+#: Records that the repair set aside, with the reason.
+QUARANTINED_EVENTS = T.StructType([*ARCHIVE_EVENT.fields, T.StructField("reason", T.StringType())])

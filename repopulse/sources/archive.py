@@ -13,14 +13,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from repopulse import schemas
 from repopulse.session import as_date, shard_name
 
 
-def read_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """All delivered event records, with the declared archive schema."""
-    df = spark.read.format(fmt).schema(schemas.ARCHIVE_EVENT).load(path)
+def read_archive(
+    spark: SparkSession, path: str, fmt: str = "parquet", payload: T.DataType = T.StringType()
+) -> DataFrame:
+    """All delivered event records, with the declared archive schema.
+
+    ``payload`` is the type of the payload column, where it is a record and not text.
+    """
+    fields = [T.StructField(f.name, payload) if f.name == "payload" else f for f in schemas.ARCHIVE_EVENT.fields]
+    df = spark.read.format(fmt).schema(T.StructType(fields)).load(path)
     return df.select(*schemas.names(schemas.ARCHIVE_EVENT))
 
 

@@ -162,3 +162,60 @@ def test_a_stopped_run_can_be_repeated(spark, data_root, monkeypatch, stop_at):
         daily.run_day(wh, *arguments)
     for table in clean.tables:
         assert bag(clean.read(table).collect()) == bag(stopped.read(table).collect())
+
+
+def test_clean_history_keeps_each_event_once(spark, folder, records):
+    last = lambda v: (v is None, v)
+    copies = collections.defaultdict(list)
+    for r in records:
+        if r["created_at"] is not None and r["name"] is not None and r["login"] is not None:
+            copies[r["event_id"]].append(r)
+    order = lambda r: tuple(map(last, (r["shard"], r["created_at"], r["type"], r["repo"]["id"], r["name"], r["actor"]["id"], r["login"], r["payload"])))
+    kept = [min(rows, key=order) for rows in copies.values()]
+    names = {}
+    for r in sorted(kept, key=lambda r: (r["created_at"], r["event_id"])):
+        names[r["repo"]["id"]] = r["name"]
+    want = [
+        (r["event_id"], r["created_at"].date(), r["created_at"], r["type"], r["repo"]["id"],
+         r["name"] if r["repo"]["id"] is None else names[r["repo"]["id"]], r["login"], r["payload"])
+        for r in kept
+    ]
+    assert bag(jobs.clean_event_history(spark, folder).collect()) == bag(want)
+
+
+def test_episodes_are_runs_of_alert_days(spark, folder):
+    alerts = {(r.alert_type, r.entity, r.event_date): r for r in jobs.alerts_all_days(spark, folder).collect()}
+    one, want = dt.timedelta(days=1), []
+    for kind, entity, first in alerts:
+        if (kind, entity, first - one) in alerts:
+            continue
+        run = [alerts[kind, entity, first]]
+        while (kind, entity, run[-1].event_date + one) in alerts:
+            run.append(alerts[kind, entity, run[-1].event_date + one])
+        peak = max(run, key=lambda r: (round(r.trend_score, 9), -r.event_date.toordinal()))
+        grade = min((r.severity for r in run), key=("high", "medium", "low").index)
+        want.append((kind, entity, first, run[-1].event_date, len(run), grade, peak.event_date, peak.trend_score, sum(r.events_today for r in run)))
+    assert bag(jobs.alert_episodes(spark, folder).collect()) == bag(want)
+
+
+def test_thresholds_count_what_would_be_published(spark, folder):
+    enriched = jobs.trending_repos_enriched(spark, folder).collect()
+    want = []
+    for day in {r.event_date for r in enriched}:
+        for z in (3, 4, 6):
+            for g in (3, 5, 10):
+                hits = [r for r in enriched if r.event_date == day and ((r.z_events or 0) >= z or (r.growth_events_ratio or 0) >= g)]
+                top = sorted(hits, key=lambda r: (-round(r.trend_score, 9), r.repo_name))[:50]
+                high = sum((r.z_events or 0) >= 6 or (r.growth_events_ratio or 0) >= 10 for r in top)
+                some = sum((r.z_events or 0) >= 4 or (r.growth_events_ratio or 0) >= 5 for r in top)
+                want.append((day, float(z), float(g), len(hits), high, some - high, len(top) - some))
+    assert bag(jobs.compare_alert_thresholds(spark, folder).collect()) == bag(want)
+
+
+def test_clean_alerts_are_compared_with_the_published(spark, folder):
+    rows = jobs.compare_clean_alerts(spark, folder).collect()
+    published = {(r.event_date, r.entity): r.severity for r in jobs.alerts_all_days(spark, folder).collect() if r.alert_type == "repo"}
+    assert {(r.event_date, r.repo_name): r.severity_published for r in rows if r.severity_published} == published
+    for r in rows:
+        before, after = r.severity_published, r.severity_corrected
+        assert r.change == ("added" if before is None else "removed" if after is None else "same" if before == after else "regraded")
