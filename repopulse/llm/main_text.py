@@ -33,7 +33,7 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 #: Elements that the next one of the same kind closes, within the nearest of the elements given.
 CLOSED_BY_NEXT = {
     "p": (), "li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr",), "th": ("tr",),
-}
+}
 #: Blocks that end an open paragraph.
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()

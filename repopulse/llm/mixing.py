@@ -175,7 +175,7 @@ def mix(
     blocks = placed.select(
         "row", "doc_id", "text_hash", "source_no", "size", "before",
         F.explode(F.expr(f"sequence(before div {block}, (before + size - 1) div {block})")).alias("block"),
-    )
+    )
     start = F.greatest("before", F.col("block") * block)
     end = F.least(F.col("before") + F.col("size"), F.col("block") * block + F.col("up_to"))
     spans = (

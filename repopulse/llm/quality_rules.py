@@ -27,7 +27,7 @@ from repopulse.session import materialized
 STATISTICS = (
     "n_words", "word_bytes", "capitals", "digits", "symbols", "stops", "lines",
     "distinct_words", "commonest_word", "symbol_words", "capital_words",
-)
+)
 #: Labelled texts that a model is fitted on at most, chosen by a hash of doc_id.
 FIT_ROWS = 20_000
 #: Least score of a text that is good enough to train on.

@@ -94,7 +94,7 @@ def scan(docs: DataFrame) -> DataFrame:
                          "label": int(any(s < m.end() and m.start() < e for s, e, _ in base))}
                         for m in CANDIDATE.finditer(text)
                         if re.search(r"[0-9]", m[0])
-                    ]
+                    ]
             columns = {"doc_id": batch.column("doc_id"), "spans": spans, "findings": findings}
             yield pa.RecordBatch.from_pydict(columns, schema=schema)
 
@@ -194,7 +194,7 @@ def train(findings: DataFrame, recall: float = 0.95, rows: int = TRAIN_ROWS, see
     samples = [
         as_codes([r["view"] for r in findings.filter(F.col("label") == label).select("view").orderBy(F.xxhash64("view"), "view").limit(rows).collect()])
         for label in (0, 1)
-    ]
+    ]
     if min(map(len, samples)) < LEAST_ROWS:
         return None
     codes = np.concatenate(samples)

@@ -86,7 +86,7 @@ def test_rows_leave_their_home_only_when_it_is_full():
     pieces = sharding.deal([6, 1, 1], [0, 1, 2], [3, 3, 2])
     assert [(p.arc, p.first, p.end, p.shard, p.slot) for p in pieces] == [
         (0, 0, 3, 0, 0), (1, 0, 1, 1, 0), (2, 0, 1, 2, 0), (0, 3, 5, 1, 1), (0, 5, 6, 2, 1),
-    ]
+    ]
 
 
 def test_growing_the_ring_moves_no_point():
