@@ -131,7 +131,7 @@ def test_a_large_day_is_written_by_several_tasks(spark):
     rows = spark.range(200_000).select(
         *[(day if f.name == "event_date" else F.concat(F.lit("r"), F.col("id")) if f.name == "repo_name" else F.col("id")).cast(f.dataType).alias(f.name)
           for f in schemas.DAILY_ACTIVITY.fields]
-    )
+    )
     size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None)
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
     try:
@@ -165,12 +165,16 @@ def test_a_stopped_run_can_be_repeated(spark, data_root, monkeypatch, stop_at):
 
 
 def test_clean_history_keeps_each_event_once(spark, folder, records):
-    last = lambda v: (v is None, v)
+    def last(v):
+        return (v is None, v)
+
     copies = collections.defaultdict(list)
     for r in records:
         if r["created_at"] is not None and r["name"] is not None and r["login"] is not None:
             copies[r["event_id"]].append(r)
-    order = lambda r: tuple(map(last, (r["shard"], r["created_at"], r["type"], r["repo"]["id"], r["name"], r["actor"]["id"], r["login"], r["payload"])))
+    def order(r):
+        return tuple(map(last, (r["shard"], r["created_at"], r["type"], r["repo"]["id"], r["name"], r["actor"]["id"], r["login"], r["payload"])))
+
     kept = [min(rows, key=order) for rows in copies.values()]
     names = {}
     for r in sorted(kept, key=lambda r: (r["created_at"], r["event_id"])):
