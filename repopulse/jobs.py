@@ -25,6 +25,7 @@ from repopulse.operators import enrichment as enr
 from repopulse.operators import ingest as ing
 from repopulse.operators import quality as qa
 from repopulse.operators import reads as rd
+from repopulse.operators import related as rel
 from repopulse.operators import repair as rp
 from repopulse.operators import rollups as ro
 from repopulse.operators import scoring as sc
@@ -421,6 +422,16 @@ def alert_episodes(spark, source_dir):
     return ar.alert_episodes(alerts_all_days(spark, source_dir))
 
 
+def explain_repo_alerts(spark, source_dir):
+    """Which event type, account and bots drove each repository alert."""
+    return ar.explain_repo_alerts(alerts_all_days(spark, source_dir), inputs(spark, source_dir).staged, DEFAULT.lookback_days)
+
+
+def related_repos(spark, source_dir):
+    """The ten repositories that share most stargazers with each repository."""
+    return rel.related_repos(inputs(spark, source_dir).staged)
+
+
 def compare_alert_thresholds(spark, source_dir):
     """How many repository alerts each day would have under other low thresholds."""
     return ar.compare_alert_thresholds(materialized(inputs(spark, source_dir).enriched()))

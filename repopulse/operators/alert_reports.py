@@ -1,4 +1,4 @@
-"""Reports over published alerts: lasting surges, other thresholds, repaired input."""
+"""Reports over published alerts: causes, lasting surges, other thresholds, repaired input."""
 
 from __future__ import annotations
 
@@ -105,3 +105,62 @@ def compare_repo_alerts(published: DataFrame, corrected: DataFrame) -> DataFrame
     )
     columns = [f"{c}_{side_}" for c in ("severity", "events", "score") for side_ in ("published", "corrected")]
     return both.select("event_date", "repo_name", change.alias("change"), *columns)
+
+
+def _rising_types(alerts: DataFrame, staged: DataFrame, lookback_days: int) -> DataFrame:
+    """Per alert, the event type of its day that rose most above its mean over the window."""
+    key = ["event_date", "repo_name"]
+    daily = staged.groupBy(*key, "event_type").agg(F.count(F.lit(1)).alias("n"))
+    days = F.sequence(F.date_sub("event_date", lookback_days), F.col("event_date"))
+    window = alerts.select(*key, F.explode(days).alias("_day"))
+    seen = window.join(daily.withColumnRenamed("event_date", "_day"), ["repo_name", "_day"])
+    earlier = F.col("_day") < F.col("event_date")
+    # An alert has at most a window of days, each with a few types.
+    prior_days = F.size(F.collect_set(F.when(earlier, F.col("_day"))).over(Window.partitionBy(*key)))
+    rises = (
+        seen.withColumn("_prior", prior_days)
+        .groupBy(*key, "event_type", "_prior")
+        .agg(
+            F.sum(F.when(earlier, 0).otherwise(F.col("n"))).alias("_today"),
+            F.sum(F.when(earlier, F.col("n")).otherwise(0)).alias("_before"),
+        )
+        .where("_today > 0")
+        .withColumn("rise", F.col("_today") - F.coalesce(F.try_divide("_before", "_prior"), F.lit(0.0)))
+    )
+    order = F.struct(0 - rank_score(F.col("rise")), F.col("event_type").isNull(), "event_type")
+    top = F.min_by(F.struct("event_type", "rise"), order)
+    return rises.groupBy(*key).agg(top.alias("_t")).select(
+        *key, F.col("_t.event_type").alias("top_type"), F.col("_t.rise").alias("top_type_rise")
+    )
+
+
+def _leading_actors(alerts: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per alert, the account with most of the day's events, its share, and the share of bots."""
+    key = ["event_date", "repo_name"]
+    actors = (
+        staged.join(alerts.select(*key), key, "left_semi")
+        .groupBy(*key, "actor_login")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    bots = F.sum(F.when(F.col("actor_login").endswith("[bot]"), F.col("n")).otherwise(0))
+    return actors.groupBy(*key).agg(
+        F.min(F.struct(-F.col("n"), "actor_login"))["actor_login"].alias("top_actor"),
+        (F.max("n") / F.sum("n")).alias("top_actor_share"),
+        (bots / F.sum("n")).alias("bot_share"),
+    )
+
+
+def explain_repo_alerts(alerts: DataFrame, staged: DataFrame, lookback_days: int = 14) -> DataFrame:
+    """What drove each repository alert: the event type that rose most, its main account and bots.
+
+    A type's rise is its events of the day minus its mean over the days of the
+    trailing window on which the repository was active. Equal rises go to the
+    type by name, NULL last; equally active accounts to the login by name.
+    """
+    once = _once_a_day(alerts.where("alert_type = 'repo'")).withColumnRenamed("entity", "repo_name")
+    key = ["event_date", "repo_name"]
+    return (
+        once.select(*key, "severity", "events_today")
+        .join(_rising_types(once, staged, lookback_days), key)
+        .join(_leading_actors(once, staged), key)
+    )

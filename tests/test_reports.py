@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from repopulse import jobs, schemas
 from repopulse.functions.columns import utc_text
 from repopulse.operators.activity import approx_daily_repo_activity
+from repopulse.operators.related import related_repos
 from repopulse.plans import daily
 from repopulse.plans.warehouse import Warehouse
 from repopulse.session import scratch_root
@@ -223,3 +224,42 @@ def test_clean_alerts_are_compared_with_the_published(spark, folder):
     for r in rows:
         before, after = r.severity_published, r.severity_corrected
         assert r.change == ("added" if before is None else "removed" if after is None else "same" if before == after else "regraded")
+
+
+def test_alerts_are_explained_by_type_account_and_bots(spark, folder, records):
+    days = collections.defaultdict(lambda: collections.defaultdict(list))
+    for r in records:
+        if r["kept"] and r["name"] is not None and r["login"] is not None:
+            days[r["name"]][r["day"]].append(r)
+    want = []
+    alerts = {(r.event_date, r.entity): r for r in jobs.alerts_all_days(spark, folder).collect() if r.alert_type == "repo"}
+    for (day, name), alert in alerts.items():
+        today = days[name][day]
+        prior = [rows for d, rows in days[name].items() if 0 < (day - d).days <= 14]
+        before = collections.Counter(r["type"] for rows in prior for r in rows)
+        rises = {t: n - before[t] / len(prior) for t, n in collections.Counter(r["type"] for r in today).items()}
+        kind = min(rises, key=lambda t: (-round(rises[t], 9), t is None, t or ""))
+        logins = collections.Counter(r["login"] for r in today)
+        top = min(logins, key=lambda a: (-logins[a], a))
+        bots = sum(n for a, n in logins.items() if a.endswith("[bot]"))
+        want.append((day, name, alert.severity, alert.events_today, kind, rises[kind], top, logins[top] / len(today), bots / len(today)))
+    assert want and bag(jobs.explain_repo_alerts(spark, folder).collect()) == bag(want)
+
+
+@pytest.mark.parametrize("busy_stars", [1, 5, 1_000])
+def test_related_repos_share_most_stargazers(spark, folder, records, busy_stars):
+    fans = collections.defaultdict(set)
+    for r in records:
+        if r["kept"] and r["type"] == "WatchEvent" and r["name"] is not None and r["login"] is not None:
+            fans[r["name"]].add(r["login"])
+    starred = collections.defaultdict(set)
+    for name, logins in fans.items():
+        for login in logins:
+            starred[login].add(name)
+    want = []
+    for name, logins in fans.items():
+        shared = collections.Counter(other for login in logins for other in starred[login] if other != name)
+        best = sorted(shared, key=lambda o: (-shared[o], len(fans[o]), o))[:10]
+        want += [(name, o, i + 1, shared[o], shared[o] / len(fans[o] | logins)) for i, o in enumerate(best)]
+    found = related_repos(jobs.inputs(spark, folder).staged, busy_stars=busy_stars)
+    assert want and bag(found.collect()) == bag(want)
