@@ -65,16 +65,17 @@ def worth_reading(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
     long = end - start >= 16
     start, end = start[long], end[long]
     digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
-    start = start[(end - start >= 24) | (digits[end] > digits[start])]
-    keys = [m.start() for m in re.finditer(rb"AKIA", data.tobytes())]
+    wanted = (end - start >= 24) | (digits[end] > digits[start])
+    start, end = start[wanted], end[wanted]
+    keys = np.array([m.start() for m in re.finditer(rb"AKIA", data.tobytes())], np.int64)
     signs = np.flatnonzero((data == ord(":")) | (data == ord("=")))
-    out = np.zeros(len(offsets) - 1, bool)
-    for at in (start, np.array(keys, np.int64), signs):
-        # A run over the border of two texts starts in the first; both are read.
-        out[np.searchsorted(offsets, at, side="right") - 1] = True
-    over = np.searchsorted(offsets, end, side="left") - 1
-    out[np.clip(over, 0, len(out) - 1)] = True
-    return out
+    first = np.concatenate([start, keys, signs])
+    last = np.concatenate([end - 1, keys, signs])
+    # A run of such bytes may reach over several texts; all of them are read.
+    steps = np.zeros(len(offsets), np.int64)
+    np.add.at(steps, np.searchsorted(offsets, first, side="right") - 1, 1)
+    np.add.at(steps, np.searchsorted(offsets, last, side="right"), -1)
+    return np.cumsum(steps)[:-1] > 0
 
 
 def scan(docs: DataFrame) -> DataFrame:
