@@ -14,6 +14,7 @@ declared schema, so the partition column's place in the files never matters.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repopulse import schemas
-from repopulse.session import as_date
+from repopulse.session import as_date, materialized
 
 
 @dataclass(frozen=True)
@@ -119,7 +120,7 @@ class Warehouse:
         self._writer(name, self._ordered(name, df)).mode("append").save(self.path(name))
 
     def replace(self, name: str, df: DataFrame, layout: str | None = None) -> None:
-        """Replace the whole table with ``df``.
+        """Replace the whole table with ``df``; if computing it fails, the table stays as it was.
 
         ``layout`` decides how rows reach the writing tasks:
 
@@ -138,8 +139,20 @@ class Warehouse:
             df = df.hint("rebalance", table.partition)
         elif layout is not None and layout not in ("range", "by_day"):
             raise ValueError(f"unknown layout {layout!r}")
+        if not table.partition:
+            # An overwrite clears the folder before it runs its plan, so the plan runs first.
+            self._writer(name, self._ordered(name, materialized(df))).mode("overwrite").save(self.path(name))
+            return
+        before = self._files(name)
         writer = self._writer(name, self._ordered(name, df))
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").save(self.path(name))
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path(name))
+        kept = before & self._files(name) if before else set()
+        # Files still there belong to days that the new rows do not have.
+        for day in set(re.findall(rf"/{table.partition}=(\d+-\d+-\d+)/", "\n".join(kept))):
+            self._clear_day(name, dt.date.fromisoformat(day))
+
+    def _files(self, name: str) -> set[str]:
+        return set(self.read(name).inputFiles())
 
     def replace_days(
         self,

@@ -48,6 +48,17 @@ def test_replace_table_keeps_only_the_last_write(spark, src):
     assert bag(wh.read("daily_repo_activity").collect()) == bag(src.activity.collect())
 
 
+@pytest.mark.parametrize("table", ["daily_repo_activity", "repo_dim"])
+def test_a_failed_replacement_leaves_the_table(spark, src, table):
+    wh = jobs.new_warehouse(spark)
+    wh.replace(table, src.activity if table == "daily_repo_activity" else src.repo_dim())
+    before = bag(wh.read(table).collect())
+    broken = wh.read(table).withColumn("repo_name", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        wh.replace(table, broken)
+    assert before and bag(wh.read(table).collect()) == before
+
+
 def test_replacing_a_day_with_nothing_clears_only_that_day(spark, src, day):
     wh = jobs.new_warehouse(spark)
     wh.replace("events", src.raw)
