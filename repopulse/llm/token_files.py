@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -148,7 +149,6 @@ class TokenFile:
         if isinstance(files, fs.LocalFileSystem):
             files = fs.LocalFileSystem(use_mmap=True)
         self.batches = list(pa.ipc.open_stream(files.open_input_file(f"{path}/{name}.arrow")))
-        self.index = pa.ipc.open_stream(files.open_input_file(f"{path}/{name}.index")).read_all()
         self.bounds = np.cumsum([0, *(b.num_rows for b in self.batches)])
         self.length = self.batches[0].schema.field("ids").type.list_size
 
@@ -161,11 +161,21 @@ class TokenFile:
         row = i - int(self.bounds[batch])
         return self.batches[batch].column("ids")[row].values.to_numpy(), self.batches[batch].column("mask")[row].values
 
-    def documents(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
-        """(doc_id, first position, ids) of every document, in order."""
-        ids = np.concatenate([b.column("ids").flatten().to_numpy() for b in self.batches])
-        for doc_id, first, n in zip(*(c.to_pylist() for c in self.index.columns), strict=True):
-            yield doc_id, first, ids[first : first + n]
+
+def stored_documents(folder: str, name: str) -> Iterator[tuple[int | None, int, np.ndarray]]:
+    """(doc_id, first position, ids) of every document of a file, in order; one document and one batch are held."""
+    files, path = fs.FileSystem.from_uri(folder)
+    with files.open_input_stream(f"{path}/{name}.arrow") as ids, files.open_input_stream(f"{path}/{name}.index") as index:
+        batches, held = pa.ipc.open_stream(ids), np.zeros(0, np.uint16)
+        for entries in pa.ipc.open_stream(index):
+            for doc_id, first, n in zip(*(c.to_pylist() for c in entries.columns), strict=True):
+                parts, missing = [held], n - len(held)
+                while missing > 0:
+                    parts.append(batches.read_next_batch().column("ids").flatten().to_numpy())
+                    missing -= len(parts[-1])
+                held = np.concatenate(parts) if len(parts) > 1 else held
+                yield doc_id, first, held[:n]
+                held = held[n:]
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2, length: int = 2_048) -> DataFrame:
@@ -213,12 +223,13 @@ def read_tokens(spark, folder: str, files: list[tuple[str, int]]) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
-                rows = [
+                rows = (
                     (doc_id, file["start"] + first, len(ids), zlib.crc32(ids.astype("<u4").tobytes()))
-                    for doc_id, first, ids in TokenFile(folder, file["path"]).documents()
-                ]
-                columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n_tokens", "ids_crc32"])
+                    for doc_id, first, ids in stored_documents(folder, file["path"])
+                )
+                for some in batched(rows, 10_000):
+                    columns = [pa.array(c, pa.int64()) for c in zip(*some, strict=True)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     table = spark.createDataFrame(files, "path string, start long").repartition(max(1, len(files)))
     return table.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
