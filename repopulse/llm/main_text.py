@@ -42,10 +42,11 @@ ENDS_PARAGRAPH = frozenset(
 ASIDE = frozenset("head nav footer aside form button dialog menu".split())
 #: The same by words in an element's class, id or role.
 ASIDE_NAMES = frozenset(
-    "ad ads adv advert adverts advertisement advertising sponsor sponsored promo banner sidebar aside menu nav navbar "
-    "navigation breadcrumb breadcrumbs footer header masthead comment comments disqus respond cookie cookies consent "
-    "notice notices alert popup modal overlay newsletter subscribe subscription signup share sharing social related "
-    "recommended widget widgets search login toolbar pagination pager".split()
+    "ad ads adv advert adverts advertisement advertising sponsor sponsored promo banner sidebar aside menu nav "
+    "navbar navigation breadcrumb breadcrumbs footer header masthead comment comments commentlist replies "
+    "responses disqus respond cookie cookies consent notice notices alert popup modal overlay newsletter "
+    "subscribe subscription signup share sharing social related recommended widget widgets search login toolbar "
+    "pagination pager".split()
 )
 ARTICLE_NAMES = frozenset("article main content post entry story body text".split())
 
@@ -62,8 +63,17 @@ class Element:
     blocks: list[int] = field(default_factory=list)
 
 
+def name_words(names: str) -> set[str]:
+    """The words of class names and the like: 'side-bar' and 'sideBar' are side, bar and sidebar."""
+    out = set()
+    for name in names.split():
+        parts = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)
+        out.update(part.lower() for part in (*parts, "".join(parts)))
+    return out
+
+
 def _open(tag: str, attributes: str, parent: Element) -> Element:
-    names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+    names = {w for m in _NAMES.finditer(attributes) for w in name_words(m[1] or m[2] or m[3] or "")}
     own = tag in ("article", "main", "body", "html")
     inside = parent.bonus > 0 and parent.tag in ("article", "main")
     aside = tag in ASIDE or (tag == "header" and not inside) or (bool(names & ASIDE_NAMES) and not own)
