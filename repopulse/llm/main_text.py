@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import html
 import re
+import sys
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+    # A tag ends where the next one begins, so that unclosed ones are not read to the end again and again.
+    r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:\"[^\"]*\"|'[^']*'|[^'\"<>]|<(?![a-zA-Z/!]))*+)>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -48,7 +51,10 @@ ASIDE_NAMES = frozenset(
     "subscribe subscription signup share sharing social related recommended widget widgets search login toolbar "
     "pagination pager".split()
 )
+#: A name that begins with one of these tells what an element holds or lacks, not what it is: "has-sidebar".
+ABOUT_CONTENTS = frozenset("has with no without".split())
 ARTICLE_NAMES = frozenset("article main content post entry story body text".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 header".split())
 
 
 @dataclass(slots=True)
@@ -60,15 +66,18 @@ class Element:
     points: float = 0.0
     size: int = 0
     linked: int = 0
-    blocks: list[int] = field(default_factory=list)
+    first: int = sys.maxsize
+    end: int = 0
 
 
 def name_words(names: str) -> set[str]:
-    """The words of class names and the like: 'side-bar' and 'sideBar' are side, bar and sidebar."""
+    """The words of class names and the like: 'side-bar' and 'sideBar' are side, bar and sidebar; 'has-sidebar' is none."""
     out = set()
     for name in names.split():
         parts = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)
-        out.update(part.lower() for part in (*parts, "".join(parts)))
+        words = [part.lower() for part in (*parts, "".join(parts))]
+        if words[0] not in ABOUT_CONTENTS and "with" not in words:
+            out.update(words)
     return out
 
 
@@ -85,6 +94,7 @@ def main_text(page: str) -> str:
     """The article's blocks in page order, one a line; empty if the page has no text outside menus and the like."""
     root = Element("", None, False)
     stack, elements, blocks = [root], [root], []
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked = at = 0
 
@@ -93,7 +103,7 @@ def main_text(page: str) -> str:
         text = " ".join(html.unescape("".join(parts)).split())
         here = next(e for e in reversed(stack) if e.tag not in INLINE)
         if text and not here.skipped:
-            here.blocks.append(len(blocks))
+            here.first, here.end = min(here.first, len(blocks)), len(blocks) + 1
             blocks.append((text, here))
             points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(linked / len(text), 1))
             here.size, here.linked, here.points = here.size + len(text), here.linked + linked, here.points + points
@@ -101,8 +111,9 @@ def main_text(page: str) -> str:
         linked = 0
 
     def close(tag: str, within: tuple[str, ...] = ()) -> None:
-        for i in range(len(stack) - 1, 0, -1):
+        for i in range(len(stack) - 1, 0, -1) if opened[tag] else ():
             if stack[i].tag == tag:
+                opened.subtract(e.tag for e in stack[i:])
                 del stack[i:]
                 return
             if stack[i].tag in within:
@@ -110,6 +121,8 @@ def main_text(page: str) -> str:
 
     def add(text: str) -> None:
         nonlocal linked
+        if stack[-1].skipped:
+            return
         parts.append(text)
         if any(e.tag == "a" for e in stack[-4:]):
             linked += len(text.strip())
@@ -136,6 +149,7 @@ def main_text(page: str) -> str:
         if tag not in EMPTY:
             stack.append(_open(tag, m[4], stack[-1]))
             elements.append(stack[-1])
+            opened[tag] += 1
     if at < len(page):
         add(page[at:].partition("<")[0] if re.match(r"[^<]*<[a-zA-Z/!][^>]*\Z", page[at:]) else page[at:])
     end_block()
@@ -143,7 +157,7 @@ def main_text(page: str) -> str:
 
 
 def _article(elements: list[Element], blocks: list[tuple[str, Element]]) -> set[int]:
-    """The blocks of the best container and of its siblings that score at least a fifth of it."""
+    """The blocks of the best container, of headings before it, and of its siblings that score at least a fifth of it."""
     if not blocks:
         return set()
     scores: dict[int, float] = {}
@@ -152,20 +166,21 @@ def _article(elements: list[Element], blocks: list[tuple[str, Element]]) -> set[
         while up is not None and share > 0.1:
             scores[id(up)] = scores.get(id(up), up.bonus) + here.points * share
             share, up = share / 2, up.parent
-    # Sizes, links and blocks of everything inside, from the innermost out.
+    # Sizes, links and blocks of everything inside, from the innermost out; an element's blocks follow each other.
     for e in reversed(elements):
         if e.parent is not None:
             e.parent.size += e.size
             e.parent.linked += e.linked
-            e.parent.blocks += e.blocks
+            e.parent.first, e.parent.end = min(e.parent.first, e.first), max(e.parent.end, e.end)
     final = {id(e): scores[id(e)] * (1 - e.linked / max(e.size, 1)) for e in elements if id(e) in scores}
     best = max((e for e in elements if id(e) in final), key=lambda e: final[id(e)])
     enough = max(10.0, final[id(best)] / 5)
     beside = [e for e in elements if e.parent is best.parent and e is not best and best.parent is not None]
-    kept = set(best.blocks)
+    kept = set(range(best.first, best.end))
     for e in beside:
-        if final.get(id(e), 0) >= enough or (e.tag == "p" and e.points > 2):
-            kept.update(e.blocks)
+        titles = e.tag in HEADINGS and e.end <= best.first
+        if titles or final.get(id(e), 0) >= enough or (e.tag == "p" and e.points > 2):
+            kept.update(range(e.first, e.end))
     return kept
 
 
