@@ -33,6 +33,7 @@ from repopulse.operators import summary as su
 from repopulse import schemas
 from repopulse.params import TrendParams
 from repopulse.plans import daily
+from repopulse.plans.catalog import CatalogWarehouse
 from repopulse.plans.warehouse import Warehouse
 from repopulse.session import as_date, day_close, materialized, scratch_root, use_utc
 from repopulse.sources import archive as src
@@ -394,8 +395,8 @@ def alerts_daily(spark, source_dir, day=None, now=None):
     return al.day_alerts(enriched, languages, day, DEFAULT, _now(i, now))
 
 
-def _all_alerts(spark, i: Inputs, now) -> Warehouse:
-    wh = new_warehouse(spark)
+def _all_alerts(spark, i: Inputs, now, wh: Warehouse | None = None) -> Warehouse:
+    wh = wh or new_warehouse(spark)
     enriched = materialized(i.enriched())
     alerts = al.alerts_all_days(enriched, ro.trending_languages_daily(enriched), DEFAULT, now)
     wh.replace("alerts_daily", alerts, layout="by_day")
@@ -409,10 +410,14 @@ def alerts_all_days(spark, source_dir, now=None):
 
 
 def replace_day_partition(spark, source_dir, day=None, now=None):
-    """Fill the alerts table with every day's alerts, then empty one day; read back."""
+    """Fill the alerts table with every day's alerts, then empty one day; read back.
+
+    The table is in the session's catalog, so readers find the day as it was or empty.
+    """
     i = inputs(spark, source_dir)
     day = _day(i, day)
-    wh = _all_alerts(spark, i, _now(i, now))
+    root = scratch_root(spark)
+    wh = _all_alerts(spark, i, _now(i, now), CatalogWarehouse(spark, root, root.rpartition("/")[2].replace("-", "_")))
     wh.replace_day("alerts_daily", wh.read("alerts_daily").limit(0), day)
     return wh.read("alerts_daily")
 

@@ -1,5 +1,6 @@
 """Table layout and the pipelines that write it."""
 
+from repopulse.plans.catalog import CatalogWarehouse
 from repopulse.plans.warehouse import TABLES, Table, Warehouse
 
-__all__ = ["TABLES", "Table", "Warehouse"]
+__all__ = ["TABLES", "CatalogWarehouse", "Table", "Warehouse"]

@@ -97,6 +97,17 @@ class Warehouse:
         keys = ([table.partition] if table.partition else []) + list(table.cluster_by)
         return df.sortWithinPartitions(*keys) if keys else df
 
+    def _laid_out(self, name: str, df: DataFrame, layout: str | None) -> DataFrame:
+        """``df`` dealt to the writing tasks by ``layout``; see :meth:`replace`."""
+        table = self.tables[name]
+        if layout not in (None, "range", "by_day"):
+            raise ValueError(f"unknown layout {layout!r}")
+        if layout == "range" and table.partition:
+            return df.repartitionByRange(table.partition, *table.cluster_by)
+        if layout == "by_day" and table.partition:
+            return df.hint("rebalance", table.partition)
+        return df
+
     def create(self, names: Iterable[str] | None = None) -> "Warehouse":
         """Create every table that does not exist yet, empty; others are kept."""
         for name in names or self.tables:
@@ -133,12 +144,7 @@ class Warehouse:
           one task is split over several.
         """
         table = self.tables[name]
-        if layout == "range" and table.partition:
-            df = df.repartitionByRange(table.partition, *table.cluster_by)
-        elif layout == "by_day" and table.partition:
-            df = df.hint("rebalance", table.partition)
-        elif layout is not None and layout not in ("range", "by_day"):
-            raise ValueError(f"unknown layout {layout!r}")
+        df = self._laid_out(name, df, layout)
         if not table.partition:
             # An overwrite clears the folder before it runs its plan, so the plan runs first.
             self._writer(name, self._ordered(name, materialized(df))).mode("overwrite").save(self.path(name))
