@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from repopulse.llm.offsets import CELL_ROWS, running_total
 from repopulse.session import materialized
 
-MARKS = r"^((?:[ \t]?>)+)[ \t]?"
+#: Possessive, since a match that can be undone takes stack for every sign.
+MARKS = r"^((?:[ \t]?+>)++)[ \t]?"
 #: A line that only announces a quote, such as "On Monday Ann wrote:".
 ANNOUNCED = r"(?m)^[^\n>]{0,200}\b(?:wrote|writes|said):[ \t]*\r?\n(?=[ \t]?>)"
 QUOTED = r"(?m)^[ \t]?>[^\n]*(?:\n|\z)"
@@ -26,7 +27,7 @@ QUOTED = r"(?m)^[ \t]?>[^\n]*(?:\n|\z)"
 def own_text(text: Column) -> Column:
     """The text without quoted lines and the lines that announce them."""
     bare = F.regexp_replace(F.regexp_replace(text, ANNOUNCED, ""), QUOTED, "")
-    return F.regexp_replace(bare, r"^\s+|\s+$", "")
+    return F.btrim(bare, F.lit(" \t\n\v\f\r"))
 
 
 def passages(lines: Column) -> Column:
