@@ -16,8 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from repopulse.llm import words
 from repopulse.session import materialized
@@ -119,20 +121,21 @@ def _hits(block: words.Words, lengths: list[int], table: np.ndarray) -> tuple[np
     return starts[order], sizes[order], hashes[order].astype(np.uint64)
 
 
-def _merged(windows: Column) -> Column:
-    """Spans of words, first to end, covered by sorted windows of (first, length)."""
-    span = "array<struct<first:int,end:int>>"
-
-    def add(spans: Column, window: Column) -> Column:
-        last, end = F.element_at(spans, -1), window["first"] + window["length"]
-        alone = F.concat(spans, F.array(F.struct(window["first"].alias("first"), end.alias("end"))))
-        joined = F.concat(
-            F.slice(spans, F.lit(1), F.size(spans) - 1),
-            F.array(F.struct(last["first"].alias("first"), F.greatest(last["end"], end).alias("end"))),
-        )
-        return F.when((F.size(spans) > 0) & (F.try_element_at(spans, F.lit(-1))["end"] >= window["first"]), joined).otherwise(alone)
-
-    return F.aggregate(windows, F.expr(f"cast(array() AS {span})"), lambda s, w: add(s, w).cast(span))
+@F.arrow_udf(T.ArrayType(T.StructType().add("first", T.IntegerType()).add("end", T.IntegerType())))
+def _merged(windows: pa.Array) -> pa.Array:
+    """Spans of words, first to end, covered by each row's sorted windows of (first, length)."""
+    sizes = pa.compute.list_value_length(windows).to_numpy(zero_copy_only=False)
+    first, length = (x.to_numpy().astype(np.int64) for x in windows.flatten().flatten())
+    # Each row's words are numbered far beyond the row before, so that one pass serves all rows.
+    row = np.repeat(np.arange(len(windows)) << 32, sizes)
+    reach = np.maximum.accumulate(row + first + length)
+    opens = np.ones(len(row), bool)
+    opens[1:] = (row + first)[1:] > reach[:-1]
+    closes = np.append(opens[1:], True)[: len(row)]
+    counts = np.bincount(row[opens] >> 32, minlength=len(windows))
+    spans = [pa.array(first[opens], pa.int32()), pa.array((reach - row)[closes], pa.int32())]
+    ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(spans, names=["first", "end"]))
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
@@ -182,9 +185,10 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13) -
         .join(windows.filter("whole").select("item_id", "length", "hash").distinct(), ["length", "hash"])
         .groupBy("row")
         .agg(
-            _merged(F.array_sort(F.collect_set(F.struct("first", "length")))).alias("spans"),
+            F.array_sort(F.collect_set(F.struct("first", "length"))).alias("hits"),
             F.array_sort(F.collect_set("item_id")).alias("item_ids"),
         )
+        .select("row", _merged("hits").alias("spans"), "item_ids")
     )
     return scanned.join(found, "row", "left").select(
         "doc_id",

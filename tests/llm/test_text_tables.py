@@ -140,6 +140,14 @@ def test_benchmark_overlap_matches_looking_up_every_window(spark):
     assert any(hit for _, hit, _ in want.values())
 
 
+def test_many_separate_passages_in_one_text(spark):
+    passage = " ".join(f"w{i}" for i in range(13))
+    docs = spark.createDataFrame([(1, " ".join(f"{passage} x{i}" for i in range(20_000))), (2, passage), (3, "x")], "doc_id long, text string")
+    overlap = decontamination.benchmark_overlap(docs, spark.createDataFrame([(7, passage)], "item_id long, text string"))
+    got = {r.doc_id: [(s.first, s.end) for s in r.spans] for r in overlap.collect()}
+    assert got == {1: [(14 * i, 14 * i + 13) for i in range(20_000)], 2: [(0, 13)], 3: []}
+
+
 def test_empty_benchmark_contaminates_nothing(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     found = decontamination.benchmark_overlap(docs, spark.createDataFrame([], "item_id long, text string"))
