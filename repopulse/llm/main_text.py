@@ -42,8 +42,8 @@ ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()
 )
 #: Elements that are never part of an article.
-ASIDE = frozenset("head nav footer aside form button dialog menu".split())
-#: The same by words in an element's class, id or role.
+ASIDE = frozenset("head nav footer aside button dialog menu".split())
+#: Words in an element's class, id or role that set it aside, as a form is, unless the article turns out to lie in it.
 ASIDE_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo banner sidebar aside menu nav "
     "navbar navigation breadcrumb breadcrumbs footer header masthead comment comments commentlist replies "
@@ -68,6 +68,9 @@ class Element:
     linked: int = 0
     first: int = sys.maxsize
     end: int = 0
+    #: Set aside by its name or as a form only, not by an element of ASIDE around it.
+    doubtful: bool = False
+    held: float = 0.0
 
 
 def name_words(names: str) -> set[str]:
@@ -81,32 +84,92 @@ def name_words(names: str) -> set[str]:
     return out
 
 
-def _open(tag: str, attributes: str, parent: Element) -> Element:
+def _open(tag: str, attributes: str, parent: Element, spared: bool) -> Element:
     names = {w for m in _NAMES.finditer(attributes) for w in name_words(m[1] or m[2] or m[3] or "")}
     own = tag in ("article", "main", "body", "html")
     inside = parent.bonus > 0 and parent.tag in ("article", "main")
-    aside = tag in ASIDE or (tag == "header" and not inside) or (bool(names & ASIDE_NAMES) and not own)
+    aside = tag in ASIDE or (tag == "header" and not inside)
+    named = tag == "form" or (bool(names & ASIDE_NAMES) and not own)
     bonus = 25.0 * (tag in ("article", "main") or bool(names & ARTICLE_NAMES and tag in ("div", "section")))
-    return Element(tag, parent, parent.skipped or aside, bonus)
+    doubtful = not aside and (parent.doubtful or (named and not spared and not parent.skipped))
+    return Element(tag, parent, parent.skipped or aside or doubtful, bonus, doubtful=doubtful)
 
 
 def main_text(page: str) -> str:
     """The article's blocks in page order, one a line; empty if the page has no text outside menus and the like."""
+    elements, blocks = _read(page, frozenset())
+    if any(e.held for e in elements):
+        doubtful = frozenset(i for i, e in enumerate(elements) if e.doubtful)
+        spared = _misnamed(elements, blocks)
+        if spared:
+            elements, blocks = _read(page, spared)
+        if not blocks:
+            elements, blocks = _read(page, doubtful)
+    return "\n".join(blocks[i][0] for i in sorted(_article(elements, blocks)))
+
+
+def _points(text: str, linked: int) -> float:
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(linked / len(text), 1))
+
+
+def _misnamed(elements: list[Element], blocks: list[tuple[str, Element]]) -> frozenset[int]:
+    """Places of the elements set aside that hold an article or main element, or most of the page's points.
+
+    A name still counts where the article is seen elsewhere: long comments
+    below a short article are not the article.
+    """
+    total = sum(e.points + e.held for e in elements)
+    articles = {id(e) for e in elements if e.tag in ("article", "main")}
+    holds = set()
+    for e in reversed(elements):
+        if e.parent is not None:
+            e.parent.held += e.held
+            if e.held and (id(e) in articles or id(e) in holds):
+                holds.add(id(e.parent))
+    # The innermost marked elements around the paragraphs read, and how many of them are around each element.
+    nearest: dict[int, Element | None] = {}
+    for e in elements:
+        nearest[id(e)] = e if e.bonus else nearest.get(id(e.parent))
+    seen = {id(m): m for _, here in blocks if here.tag not in HEADINGS and (m := nearest[id(here)]) is not None}
+    seen_articles = sum(m.tag in ("article", "main") for m in seen.values())
+    around: dict[int, tuple[int, int]] = {id(None): (0, 0)}
+    out = set()
+    for i, e in enumerate(elements):
+        marked, in_articles = around[id(e.parent)]
+        around[id(e)] = marked + (id(e) in seen), in_articles + (id(e) in seen and id(e) in articles)
+        if e.doubtful:
+            signs = (id(e) in holds) + (e.held > total / 2)
+            elsewhere = (len(seen) > marked) + (seen_articles > in_articles)
+            if signs > (0 if e.tag == "form" else elsewhere):
+                out.add(i)
+    return frozenset(out)
+
+
+def _read(page: str, spared: frozenset[int]) -> tuple[list[Element], list[tuple[str, Element]]]:
+    """The page's elements, and its blocks of text with the element each lies in; ``spared`` are not set aside by name."""
     root = Element("", None, False)
     stack, elements, blocks = [root], [root], []
     opened: Counter[str] = Counter()
     parts: list[str] = []
+    #: Text set aside in the open block, and where it begins.
+    unread: list[str] = []
+    place = root
+    unread_linked = 0
     linked = at = 0
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal linked, unread_linked
+        if unread:
+            if text := " ".join("".join(unread).split()):
+                place.held += _points(text, unread_linked)
+            unread.clear()
+            unread_linked = 0
         text = " ".join(html.unescape("".join(parts)).split())
         here = next(e for e in reversed(stack) if e.tag not in INLINE)
         if text and not here.skipped:
             here.first, here.end = min(here.first, len(blocks)), len(blocks) + 1
             blocks.append((text, here))
-            points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(linked / len(text), 1))
-            here.size, here.linked, here.points = here.size + len(text), here.linked + linked, here.points + points
+            here.size, here.linked, here.points = here.size + len(text), here.linked + linked, here.points + _points(text, linked)
         parts.clear()
         linked = 0
 
@@ -120,8 +183,12 @@ def main_text(page: str) -> str:
                 return
 
     def add(text: str) -> None:
-        nonlocal linked
+        nonlocal linked, unread_linked, place
         if stack[-1].skipped:
+            if stack[-1].doubtful:
+                place = place if unread else stack[-1]
+                unread.append(text)
+                unread_linked += len(text.strip()) if any(e.tag == "a" for e in stack[-4:]) else 0
             return
         parts.append(text)
         if any(e.tag == "a" for e in stack[-4:]):
@@ -147,13 +214,13 @@ def main_text(page: str) -> str:
         elif tag in CLOSED_BY_NEXT:
             close(tag, CLOSED_BY_NEXT[tag])
         if tag not in EMPTY:
-            stack.append(_open(tag, m[4], stack[-1]))
+            stack.append(_open(tag, m[4], stack[-1], len(elements) in spared))
             elements.append(stack[-1])
             opened[tag] += 1
     if at < len(page):
         add(page[at:].partition("<")[0] if re.match(r"[^<]*<[a-zA-Z/!][^>]*\Z", page[at:]) else page[at:])
     end_block()
-    return "\n".join(blocks[i][0] for i in sorted(_article(elements, blocks)))
+    return elements, blocks
 
 
 def _article(elements: list[Element], blocks: list[tuple[str, Element]]) -> set[int]:
@@ -187,8 +254,7 @@ def _article(elements: list[Element], blocks: list[tuple[str, Element]]) -> set[
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Per row of ``pages`` (page_id, url, html): page_id, url and text.
 
-    A null or empty page, or one that is all menus and notices, has an empty
-    text. Broken markup is read as browsers do: what is left open ends with the
+    A null or empty page, or one that is all menus, has an empty text. Broken markup is read as browsers do: what is left open ends with the
     element around it. Repeated rows each get their text; other columns are ignored.
     """
 
