@@ -2,8 +2,9 @@
 
 Each paragraph earns points for its length and commas and passes them to the
 elements around it, less the further out. Containers are then discounted by
-the share of their text that is links. The best container and those of its
-siblings that score well enough are the article.
+the share of their text that is links. The best container shows where the
+article is; the article or main element around it, or without one whatever
+around it holds further paragraphs, is kept whole.
 """
 
 from __future__ import annotations
@@ -73,6 +74,14 @@ class Element:
     held: float = 0.0
 
 
+@dataclass(slots=True)
+class Block:
+    text: str
+    here: Element
+    points: float
+    mostly_links: bool
+
+
 def name_words(names: str) -> set[str]:
     """The words of class names and the like: 'side-bar' and 'sideBar' are side, bar and sidebar; 'has-sidebar' is none."""
     out = set()
@@ -105,14 +114,14 @@ def main_text(page: str) -> str:
             elements, blocks = _read(page, spared)
         if not blocks:
             elements, blocks = _read(page, doubtful)
-    return "\n".join(blocks[i][0] for i in sorted(_article(elements, blocks)))
+    return "\n".join(blocks[i].text for i in sorted(_article(elements, blocks)))
 
 
 def _points(text: str, linked: int) -> float:
     return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(linked / len(text), 1))
 
 
-def _misnamed(elements: list[Element], blocks: list[tuple[str, Element]]) -> frozenset[int]:
+def _misnamed(elements: list[Element], blocks: list[Block]) -> frozenset[int]:
     """Places of the elements set aside that hold an article or main element, or most of the page's points.
 
     A name still counts where the article is seen elsewhere: long comments
@@ -130,7 +139,7 @@ def _misnamed(elements: list[Element], blocks: list[tuple[str, Element]]) -> fro
     nearest: dict[int, Element | None] = {}
     for e in elements:
         nearest[id(e)] = e if e.bonus else nearest.get(id(e.parent))
-    seen = {id(m): m for _, here in blocks if here.tag not in HEADINGS and (m := nearest[id(here)]) is not None}
+    seen = {id(m): m for b in blocks if b.here.tag not in HEADINGS and (m := nearest[id(b.here)]) is not None}
     seen_articles = sum(m.tag in ("article", "main") for m in seen.values())
     around: dict[int, tuple[int, int]] = {id(None): (0, 0)}
     out = set()
@@ -145,7 +154,7 @@ def _misnamed(elements: list[Element], blocks: list[tuple[str, Element]]) -> fro
     return frozenset(out)
 
 
-def _read(page: str, spared: frozenset[int]) -> tuple[list[Element], list[tuple[str, Element]]]:
+def _read(page: str, spared: frozenset[int]) -> tuple[list[Element], list[Block]]:
     """The page's elements, and its blocks of text with the element each lies in; ``spared`` are not set aside by name."""
     root = Element("", None, False)
     stack, elements, blocks = [root], [root], []
@@ -168,8 +177,9 @@ def _read(page: str, spared: frozenset[int]) -> tuple[list[Element], list[tuple[
         here = next(e for e in reversed(stack) if e.tag not in INLINE)
         if text and not here.skipped:
             here.first, here.end = min(here.first, len(blocks)), len(blocks) + 1
-            blocks.append((text, here))
-            here.size, here.linked, here.points = here.size + len(text), here.linked + linked, here.points + _points(text, linked)
+            points = _points(text, linked)
+            blocks.append(Block(text, here, points, 2 * linked > len(text)))
+            here.size, here.linked, here.points = here.size + len(text), here.linked + linked, here.points + points
         parts.clear()
         linked = 0
 
@@ -223,12 +233,12 @@ def _read(page: str, spared: frozenset[int]) -> tuple[list[Element], list[tuple[
     return elements, blocks
 
 
-def _article(elements: list[Element], blocks: list[tuple[str, Element]]) -> set[int]:
-    """The blocks of the best container, of headings before it, and of its siblings that score at least a fifth of it."""
+def _article(elements: list[Element], blocks: list[Block]) -> set[int]:
+    """The blocks of the article around the best container, with headings before it and the paragraphs beside it."""
     if not blocks:
         return set()
     scores: dict[int, float] = {}
-    for _, here in {id(e): (t, e) for t, e in blocks}.values():
+    for here in {id(b.here): b.here for b in blocks}.values():
         share, up = 1.0, here if here.tag not in ("p", "pre", "h1", "h2", "h3", "h4", "h5", "h6", "li", "td") else here.parent
         while up is not None and share > 0.1:
             scores[id(up)] = scores.get(id(up), up.bonus) + here.points * share
@@ -241,13 +251,24 @@ def _article(elements: list[Element], blocks: list[tuple[str, Element]]) -> set[
             e.parent.first, e.parent.end = min(e.parent.first, e.first), max(e.parent.end, e.end)
     final = {id(e): scores[id(e)] * (1 - e.linked / max(e.size, 1)) for e in elements if id(e) in scores}
     best = max((e for e in elements if id(e) in final), key=lambda e: final[id(e)])
-    enough = max(10.0, final[id(best)] / 5)
-    beside = [e for e in elements if e.parent is best.parent and e is not best and best.parent is not None]
-    kept = set(range(best.first, best.end))
-    for e in beside:
-        titles = e.tag in HEADINGS and e.end <= best.first
-        if titles or final.get(id(e), 0) >= enough or (e.tag == "p" and e.points > 2):
-            kept.update(range(e.first, e.end))
+    path = [best]
+    while path[-1].parent is not None:
+        path.append(path[-1].parent)
+    marked = [i for i, e in enumerate(path) if e.tag in ("article", "main")]
+    start = max((i for i in marked if path[i].tag == "article"), default=marked[-1] if marked else 0)
+    top = path[start]
+    kept = set(range(top.first, top.end))
+    for i in range(start + 1, len(path)):
+        up, inside = path[i], bool(marked) and i <= marked[-1]
+        more = [b for b in (*range(up.first, top.first), *range(top.end, up.end)) if not blocks[b].mostly_links]
+        # Next to a marked article, short lines are rather notes about the page.
+        if inside or any(blocks[b].points > 2 or (blocks[b].here.tag == "p" and not marked) for b in more):
+            kept.update(more)
+        else:
+            kept.update(b for b in more if b < top.first and blocks[b].here.tag in HEADINGS and blocks[b].here.parent is up)
+        top = up
+        if marked and not inside:
+            break
     return kept
 
 
