@@ -1,9 +1,9 @@
 """Turn messages that quote each other into conversations without quotes.
 
-A line that starts with one or more ``>`` is quoted, once per sign. The hash of
-a quoted line, in lower case and with single spaces, is looked up among the
-lines that messages wrote themselves; the writer found is what the message
-replies to. Chains of replies lead to the message that began the conversation.
+A line that starts with one or more ``>`` is quoted, once per sign. The hashes
+of quoted lines and of whole quoted passages, in lower case and with single
+spaces, are looked up among what messages wrote themselves; the one that wrote
+most of them is what the message replies to. Chains of replies lead to the message that began the conversation.
 All steps are DataFrame operations.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.llm.offsets import CELL_ROWS, running_total
@@ -23,6 +23,9 @@ MARKS = r"^((?:[ \t]?+>)++)[ \t]?"
 ANNOUNCED = r"(?m)^[^\n>]{0,200}\b(?:wrote|writes|said):[ \t]*\r?\n(?=[ \t]?>)"
 QUOTED = r"(?m)^[ \t]?>[^\n]*(?:\n|\z)"
 
+#: A line or passage of more writers than this is common: it is not paired with all of them.
+COMMON = 20
+
 
 def own_text(text: Column) -> Column:
     """The text without quoted lines and the lines that announce them."""
@@ -31,35 +34,66 @@ def own_text(text: Column) -> Column:
 
 
 def passages(lines: Column) -> Column:
-    """(level, hash, size) of each line with a letter or digit; level 0 is the message's own."""
+    """(level, hash) of each line with a letter or digit; level 0 is the message's own."""
 
     def passage(line: Column) -> Column:
         level = F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 1), r"[ \t]", ""))
         plain = F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, MARKS, "")), r"\s+", " "))
-        return F.struct(level.alias("level"), F.xxhash64(plain).alias("hash"), F.length(plain).alias("size"))
+        return F.struct(level.alias("level"), F.xxhash64(plain).alias("hash"))
 
     return F.transform(F.filter(lines, lambda x: x.rlike(r"[\p{L}\p{N}]")), passage)
 
 
+def with_runs(lines: Column) -> Column:
+    """(level, hash, whole) of each line, and of each run of lines of one level as a whole."""
+    starts = F.filter(
+        F.sequence(F.lit(0), F.size(lines) - 1), lambda i: (i == 0) | (F.get(lines, i)["level"] != F.get(lines, i - 1)["level"])
+    )
+    ends = F.concat(F.slice(starts, 2, F.size(lines)), F.array(F.size(lines)))
+
+    def run(span: Column) -> Column:
+        hashes = F.transform(F.slice(lines, span["start"] + 1, span["end"] - span["start"]), lambda x: x["hash"])
+        return F.struct(F.get(lines, span["start"])["level"].alias("level"), F.xxhash64(F.lit("run"), hashes).alias("hash"), F.lit(1).alias("whole"))
+
+    singles = F.transform(lines, lambda x: F.struct(x["level"].alias("level"), x["hash"].alias("hash"), F.lit(0).alias("whole")))
+    spans = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    return F.concat(singles, F.transform(spans, run))
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """(message_id, parent_id) of every message that quotes an earlier one.
 
-    Of the quoted lines found, the least nested decide; among them, those that
-    the fewest messages wrote, then the longest, then the latest writer. A line
-    written several times counts as its first writer's.
+    Of the quotes found, the least nested decide; among their earlier writers,
+    the one of most of the quoted lines, then of most whole passages, then the
+    latest. Of a common line's writers, only the latest earlier one is tried
+    for its sake, but it counts for every writer tried.
     """
     # Its own lines and its quotes are both read from the original text, so one pass serves both.
     lines = materialized(
         messages.filter("message_id IS NOT NULL").select(
-            "message_id", F.inline(passages(F.split(F.regexp_replace("text", ANNOUNCED, ""), r"\r?\n")))
+            "message_id", passages(F.split(F.regexp_replace("text", ANNOUNCED, ""), r"\r?\n")).alias("lines")
         )
     )
-    written = lines.filter("level = 0").groupBy("hash").agg(F.min("message_id").alias("writer"), F.count(F.lit(1)).alias("writers"))
-    quoted = lines.filter("level > 0").groupBy("message_id", "hash").agg(F.min("level").alias("level"), F.max("size").alias("size"))
-    order = F.struct("level", "writers", -F.col("size"), -F.col("writer"), "writer")
+    parts = materialized(lines.filter("size(lines) > 0").select("message_id", F.inline(with_runs(F.col("lines")))))
+    quoted = parts.filter("level > 0").groupBy("message_id", "hash", "whole").agg(F.min("level").alias("level"))
+    written = parts.filter("level = 0").select(F.col("message_id").alias("writer"), "hash").distinct()
+    common = materialized(written.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > COMMON).select("hash"))
+
+    rare = quoted.join(written.join(common, "hash", "left_anti"), "hash").filter("writer < message_id")
+    found = materialized(rare.select("message_id", "writer", "hash", "whole", "level"))
+    if not common.isEmpty():
+        quoted, written = materialized(quoted.join(common, "hash")), materialized(written.join(common, "hash"))
+        events = quoted.select("hash", "message_id", F.lit(None).cast("long").alias("writer")).unionByName(
+            written.withColumn("message_id", F.col("writer"))
+        )
+        before = Window.partitionBy("hash").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+        latest = events.withColumn("earlier", F.max("writer").over(before)).filter("writer IS NULL AND earlier IS NOT NULL")
+        tried = found.select("message_id", "writer").union(latest.select("message_id", "earlier")).distinct()
+        found = found.unionByName(tried.join(quoted, "message_id").join(written, ["writer", "hash"]))
+    order = F.struct("level", -F.col("lines"), -F.col("wholes"), -F.col("writer"), "writer")
     return (
-        quoted.join(written, "hash")
-        .filter("writer < message_id")
+        found.groupBy("message_id", "writer", "level")
+        .agg(F.sum(1 - F.col("whole")).alias("lines"), F.sum("whole").alias("wholes"))
         .groupBy("message_id")
         .agg(F.min(order)["writer"].alias("parent_id"))
     )
