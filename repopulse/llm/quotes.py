@@ -19,8 +19,8 @@ from repopulse.session import materialized
 
 #: Possessive, since a match that can be undone takes stack for every sign.
 MARKS = r"^((?:[ \t]?+>)++)[ \t]?"
-#: A line that only announces a quote, such as "On Monday Ann wrote:".
-ANNOUNCED = r"(?m)^[^\n>]{0,200}\b(?:wrote|writes|said):[ \t]*\r?\n(?=[ \t]?>)"
+#: A line that only announces a deeper quote, such as "On Monday Ann <ann@example.org> wrote:", itself quoted or not.
+ANNOUNCED = r"(?m)^((?:[ \t]?+>)*+)[^\n]*\b(?:wrote|writes|said):[ \t]*+\r?\n(?=\1[ \t]?>)"
 QUOTED = r"(?m)^[ \t]?>[^\n]*(?:\n|\z)"
 
 #: A line or passage of more writers than this is common: it is not paired with all of them.
