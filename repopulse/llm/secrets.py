@@ -1,7 +1,7 @@
 """Find credentials in texts: by fixed patterns, and by a small network trained on their findings.
 
 The patterns name three kinds of secret. Every other long token with a digit is
-a candidate. A convolutional network over characters reads each candidate with
+a candidate, and so is every token after a colon or equals sign. A convolutional network over characters reads each candidate with
 the text around it; it is trained on labelled findings, calibrated on findings
 it has not seen, and its threshold is set so that a stated share of true
 findings passes.
@@ -29,6 +29,8 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: What is assigned to any name.
+ASSIGNED = re.compile(r"[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]{6,})")
 
 #: Characters shown to the network before, in and after a candidate.
 BEFORE, WITHIN, AFTER = 24, 40, 8
@@ -50,6 +52,36 @@ def view(text: str, start: int, end: int) -> bytes:
     return (before + within + after).encode("ascii", "replace")
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """(start, end) of long tokens with a digit, and of assigned tokens that lie in none of these."""
+    long = [m.span() for m in CANDIDATE.finditer(text) if re.search(r"[0-9]", m[0])]
+    taken, out = iter([*long, (len(text) + 1, len(text) + 1)]), long.copy()
+    start, end = next(taken)
+    for m in ASSIGNED.finditer(text):
+        while end <= m.start(1):
+            start, end = next(taken)
+        if not (start <= m.start(1) and m.end(1) <= end):
+            out.append(m.span(1))
+    return sorted(out)
+
+
+def windows(start: int, end: int) -> list[tuple[int, int]]:
+    """Overlapping pieces of a candidate, each short enough to be shown whole."""
+    last = max(start, end - WITHIN)
+    return [(at, min(end, at + WITHIN)) for at in (*range(start, last, WITHIN // 2), last)]
+
+
+def findings(text: str, base: list[tuple[int, int, int]]) -> list[dict]:
+    """Windows of the candidates: with label 1 those on a secret of a pattern, with 0 all of the candidates without one."""
+    out = []
+    for start, end in candidates(text):
+        inside = [(s, e) for s, e, _ in base if s < end and start < e]
+        for a, b in windows(start, end):
+            if not inside or any(s < b and a < e for s, e in inside):
+                out.append({"start": start, "end": end, "label": int(bool(inside)), "view": view(text, a, b)})
+    return out
+
+
 def base_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, end, kind) of everything the patterns find, in code points."""
     found = [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
@@ -84,19 +116,14 @@ def scan(docs: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
-            spans, findings = [[]] * len(texts), [[]] * len(texts)
+            spans, found = [[]] * len(texts), [[]] * len(texts)
             for first, offsets, data in words.blocks(texts):
                 for i in np.flatnonzero(worth_reading(offsets, data)).tolist():
                     text = data[offsets[i] : offsets[i + 1]].tobytes().decode()
                     base = base_spans(text)
                     spans[first + i] = [{"start": s, "end": e, "kind": k} for s, e, k in base]
-                    findings[first + i] = [
-                        {"start": m.start(), "end": m.end(), "view": view(text, m.start(), m.end()),
-                         "label": int(any(s < m.end() and m.start() < e for s, e, _ in base))}
-                        for m in CANDIDATE.finditer(text)
-                        if re.search(r"[0-9]", m[0])
-                    ]
-            columns = {"doc_id": batch.column("doc_id"), "spans": spans, "findings": findings}
+                    found[first + i] = findings(text, base)
+            columns = {"doc_id": batch.column("doc_id"), "spans": spans, "findings": found}
             yield pa.RecordBatch.from_pydict(columns, schema=schema)
 
     span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.int32())])
@@ -228,9 +255,9 @@ def find_secrets(docs: DataFrame, detector: Detector | None = None) -> DataFrame
             rest = [(i, f) for i, found in enumerate(batch.column("findings").to_pylist()) for f in found if not f["label"]]
             if detector and rest:
                 scores = detector.score(as_codes([f["view"] for _, f in rest]))
-                for (i, f), score in zip(rest, scores.tolist(), strict=True):
-                    if score >= detector.threshold:
-                        spans[i].append({"start": f["start"], "end": f["end"], "kind": 3})
+                passed = {(i, f["start"], f["end"]) for (i, f), score in zip(rest, scores.tolist(), strict=True) if score >= detector.threshold}
+                for i, start, end in passed:
+                    spans[i].append({"start": start, "end": end, "kind": 3})
             spans = [sorted(s, key=lambda x: (x["start"], x["kind"])) for s in spans]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(spans, batch.schema.field("spans").type)], names=["doc_id", "spans"]
