@@ -186,8 +186,8 @@ class Detector:
                     s += 0.001 * (g * g - s)
                     w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
 
-    def calibrate(self, codes: np.ndarray, labels: np.ndarray, recall: float) -> None:
-        """Fit probabilities to unseen findings, then take the highest threshold that ``recall`` of the true ones pass."""
+    def calibrate(self, codes: np.ndarray, labels: np.ndarray) -> None:
+        """Fit probabilities to unseen findings."""
         logit = self._forward(codes)[-1]
         x, weights = np.column_stack([logit, np.ones_like(logit)]), np.array([1.0, 0.0])
         # Targets short of 0 and 1 keep the fit finite where the labels are separated.
@@ -198,8 +198,6 @@ class Detector:
             bend = x.T @ (x * (p * (1 - p))[:, None]) + 1e-3 * np.eye(2)
             weights = weights - np.clip(np.linalg.solve(bend, x.T @ (p - goal)), -1, 1)
         self.slope, self.offset = weights.tolist()
-        true_scores = np.sort(self.score(codes)[labels == 1])
-        self.threshold = max(0.5, float(true_scores[int((1 - recall) * len(true_scores))]))
 
     def score(self, codes: np.ndarray) -> np.ndarray:
         """Probability that each candidate is a secret."""
@@ -212,27 +210,48 @@ def as_codes(views: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(views), np.uint8).reshape(-1, WIDTH)
 
 
+def recall_threshold(detector: Detector, views: DataFrame, recall: float) -> float:
+    """The highest threshold that ``recall`` of the ``views`` pass, to a thousandth of the log odds."""
+
+    def odds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            p = detector.score(as_codes(batch.column("view").to_pylist()))
+            yield pa.RecordBatch.from_arrays([pa.array(np.floor(1_000 * np.log(p / (1 - p))).astype(np.int64))], names=["odds"])
+
+    lowest = views.select("view").mapInArrow(odds, "odds long").agg(F.expr(f"percentile_disc({1 - recall}) WITHIN GROUP (ORDER BY odds)")).first()[0]
+    return float(1 / (1 + np.exp(-lowest / 1_000)))
+
+
 def train(findings: DataFrame, recall: float = 0.95, rows: int = TRAIN_ROWS, seed: int = 0) -> Detector | None:
     """A detector from labelled ``findings`` (view, label), at most ``rows`` of each label; None with under LEAST_ROWS.
 
-    Each finding is also shown without its surroundings, so that the network
-    learns what secrets look like and not only which words announce them. A
-    quarter is kept for calibration.
+    Repeated findings count once. Each is also shown without its surroundings,
+    so that the network learns what secrets look like and not only which words
+    announce them. A quarter of the candidates, wherever they stand, is kept
+    out of training; all true ones among them set the threshold.
     """
-    samples = [
-        as_codes([r["view"] for r in findings.filter(F.col("label") == label).select("view").orderBy(F.xxhash64("view"), "view").limit(rows).collect()])
-        for label in (0, 1)
-    ]
-    if min(map(len, samples)) < LEAST_ROWS:
+    findings = materialized(findings.select("view", "label").distinct())
+    late = F.pmod(F.xxhash64(F.substring("view", BEFORE + 1, WITHIN)), F.lit(4)) == 0
+
+    def sample(part: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
+        views = [
+            [bytes(r["view"]) for r in part.filter(F.col("label") == label).select("view").orderBy(F.xxhash64("view"), "view").limit(size).collect()]
+            for label in (0, 1)
+        ]
+        codes = as_codes(views[0] + views[1])
+        bare = codes.copy()
+        bare[:, :BEFORE] = bare[:, BEFORE + WITHIN :] = 0
+        sizes = [len(v) for v in views]
+        return np.concatenate([codes, bare]), np.tile(np.repeat([0.0, 1.0], sizes), 2), sizes
+
+    codes, labels, seen = sample(findings.filter(~late), rows - rows // 4)
+    unseen_codes, unseen_labels, unseen = sample(findings.filter(late), rows // 4)
+    if min(a + b for a, b in zip(seen, unseen, strict=True)) < LEAST_ROWS or not min(*seen, *unseen):
         return None
-    codes = np.concatenate(samples)
-    labels = np.repeat([0.0, 1.0], [len(s) for s in samples])
-    late = np.arange(len(codes)) % 4 == 0
-    bare = codes.copy()
-    bare[:, :BEFORE] = bare[:, BEFORE + WITHIN :] = 0
     detector = Detector.new(seed)
-    detector.fit(np.concatenate([codes[~late], bare[~late]]), np.tile(labels[~late], 2), seed)
-    detector.calibrate(np.concatenate([codes[late], bare[late]]), np.tile(labels[late], 2), recall)
+    detector.fit(codes, labels, seed)
+    detector.calibrate(unseen_codes, unseen_labels)
+    detector.threshold = recall_threshold(detector, findings.filter(late & (F.col("label") == 1)), recall)
     return detector
 
 
