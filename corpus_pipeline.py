@@ -12,36 +12,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.llm import decontamination, mixing, near_duplicates, quality_rules, sharding
-from repopulse.session import scratch_root
+from repopulse.session import materialized, scratch_root
 
 
-def _without_doc_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not rejected; those without one stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, written once so that it stays the same."""
+    path = f"{scratch_root(spark)}/rows"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject.
+def _by_row(rows: DataFrame) -> DataFrame:
+    """The texts under their row numbers, since a doc_id may be missing or repeated."""
+    return rows.select(F.col("_row").alias("doc_id"), "text")
 
-    Rules are learned from the labels table. Documents without a doc_id stay.
-    """
-    labels = spark.read.parquet(f"{source_dir}/labels.parquet")
-    scored = quality_rules.score_quality(docs, labels)
-    return _without_doc_ids(docs, scored.filter(F.col("score") < quality_rules.GOOD))
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose row number is not among the doc_ids of ``rejected``."""
+    return rows.join(rejected.select(F.col("doc_id").alias("_row")), "_row", "left_anti").drop("_row")
+
+
+def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Drop the documents that the quality rules reject; rules are learned from the labels table."""
+    rows = _numbered(spark, docs)
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").filter("quality IS NOT NULL")
+    known = rows.filter(~quality_rules.held_out(F.col("doc_id"))).join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+    measured = materialized(quality_rules.with_statistics(_by_row(rows)))
+    labelled = measured.withColumnRenamed("doc_id", "_row").join(known.select("doc_id", "_row", "label"), "_row")
+    model = quality_rules.fit(labelled, quality_rules.FIT_ROWS)
+    return _without(rows, measured.filter(model.score() < quality_rules.GOOD))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near-copies, by five-word shingles.
 
-    Documents without words or without a doc_id stay; so do rows that repeat a kept doc_id.
+    One without a doc_id is kept only if its whole group has none. Documents without words stay.
     """
-    return _without_doc_ids(docs, near_duplicates.near_duplicates(docs).filter("NOT kept"))
+    rows = _numbered(spark, docs)
+    found = near_duplicates.near_duplicates(_by_row(rows)).filter("n_shingles > 0").select(F.col("doc_id").alias("_row"), "component_id")
+    groups = materialized(found.join(rows.select("_row", "doc_id"), "_row"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    return _without(rows, groups.join(first, "_row", "left_anti").select(F.col("_row").alias("doc_id")))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is benchmark text."""
-    overlap = decontamination.benchmark_overlap(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
-    return _without_doc_ids(docs, overlap.filter(decontamination.contaminated(F.col("n_words"), F.col("spans"))))
+    rows = _numbered(spark, docs)
+    overlap = decontamination.benchmark_overlap(_by_row(rows), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+    return _without(rows, overlap.filter(decontamination.contaminated(F.col("n_words"), F.col("spans"))))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
