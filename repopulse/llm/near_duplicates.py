@@ -111,7 +111,7 @@ def similar_groups(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     sketches = np.full((len(sets), SKETCH), _END, np.uint64)
     for i, s in enumerate(sets):
         sketches[i, : min(SKETCH, len(s))] = s[:SKETCH]
-    lowest = similarity - 5 * math.sqrt(similarity * (1 - similarity) / SKETCH)
+    lowest = least_shared(similarity) / SKETCH
     percent = round(100 * similarity)
     group = np.full(len(sets), -1)
     marked = np.zeros(len(ids) + 1, bool)

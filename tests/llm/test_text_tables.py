@@ -95,6 +95,12 @@ def test_near_duplicates_match_comparing_all_pairs(spark, monkeypatch, blocks):
     assert got == _expected_groups(rows, 4)
 
 
+def test_similar_sets_with_few_common_sketch_values_are_linked():
+    both = [*range(13), *range(100, 300)]
+    sets = [np.array(sorted([*both, *own]), np.uint64) for own in (range(20, 30), range(30, 39))]
+    assert near_duplicates.similar_groups(sets, 0.8).tolist() == [0, 0]
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = [(None, "same text of several words"), (5, "same text of several words"), (5, "same text of several words")]
     got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
