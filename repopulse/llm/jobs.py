@@ -15,8 +15,10 @@ from repopulse.llm import (
     mixing,
     near_duplicates,
     quality_rules,
+    ranked_search,
     secrets,
     sharding,
+    simhash,
     token_files,
 )
 from repopulse.session import scratch_root
@@ -114,3 +116,13 @@ def search_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten nearest embeddings, by the signs of their elements, of every twentieth one."""
     vectors = _table(spark, source_dir, "embeddings")
     return code_search.nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"), k=10)
+
+
+def group_similar_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fingerprint of each document, and its group of documents with nearly the same one."""
+    return simhash.similar_fingerprints(_table(spark, source_dir, "documents"))
+
+
+def search_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_search.ranked_search(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
