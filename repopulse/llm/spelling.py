@@ -31,6 +31,8 @@ from repopulse.session import materialized
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 #: Parts that the elements of a word's letter set are dealt to.
 PARTS = 4
+#: Different words that a task counts before it passes its counts on.
+HELD_WORDS = 100_000
 
 _LOWER = words.LOWER.tobytes()
 
@@ -39,12 +41,18 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """(word, n): every run of letters in the texts of ``docs``, A-Z in lower case, and how often it occurs."""
     run, whole = re.compile(LETTERS), itemgetter(0)
 
+    def counted(counts: Counter[str]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
         for batch in batches:
-            counts: Counter[str] = Counter()
             for text in batch.column("text"):
                 counts.update(map(whole, run.finditer((text.as_py() or "").encode().translate(_LOWER).decode())))
-            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
+                if len(counts) > HELD_WORDS:
+                    yield counted(counts)
+                    counts.clear()
+        yield counted(counts)
 
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -92,10 +100,14 @@ def _near_pairs(counted: DataFrame) -> DataFrame:
                 columns = [batch.column("word"), batch.column("n"), pa.ListArray.from_arrays(ends, pa.array(keys.ravel()))]
                 yield pa.RecordBatch.from_arrays(columns, names=["word", "n", "keys"])
 
-    signed = counted.mapInArrow(sign, "word string, n long, keys array<long>").select("word", "n", F.explode("keys").alias("key"))
+    # Saved, so that both sides of the join read one shuffle.
+    signed = materialized(counted.mapInArrow(sign, "word string, n long, keys array<long>")).select("word", "n", F.explode("keys").alias("key"))
     other = signed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "key")
-    pairs = signed.join(other, "key").filter("word < near AND levenshtein(word, near, 1) = 1").select("word", "n", "near", "near_n").distinct()
-    return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
+    # Merged, since each word's many keys make the tables far larger than Spark expects, too large to broadcast.
+    joined = signed.join(other.hint("merge"), "key").filter("word < near AND levenshtein(word, near, 1) = 1")
+    pairs = joined.select("word", "n", "near", "near_n").distinct()
+    turned = F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    return pairs.select(F.inline(F.array(F.struct("word", "n", "near", "near_n"), turned)))
 
 
 def _followed(forms: DataFrame) -> DataFrame:
