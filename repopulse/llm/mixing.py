@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from repopulse.llm import words
 from repopulse.llm.offsets import CELL_ROWS, running_total
+from repopulse.llm.repeats import without_repeats
 from repopulse.session import materialized
 
 #: Blocks in an output shard.
@@ -76,21 +77,31 @@ def permuted(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def draws(slots: list[int], seed: int) -> Iterator[tuple[int, int, int, int]]:
-    """(shard, source, first slot, number of slots): multinomial draws that use up every source's slots."""
-    rng = np.random.default_rng(seed)
-    left = np.array(slots, np.int64)
-    used = np.zeros_like(left)
-    shard = 0
-    while left.sum():
-        room, taken = min(SHARD_BLOCKS, int(left.sum())), np.zeros_like(left)
-        while room:
-            open_ = left - taken
-            taken += np.minimum(rng.multinomial(room, open_ / open_.sum()), open_)
-            room = min(SHARD_BLOCKS, int(left.sum())) - int(taken.sum())
-        for source in np.flatnonzero(taken).tolist():
-            yield shard, source, int(used[source]), int(taken[source])
-        used, left, shard = used + taken, left - taken, shard + 1
+def drawn(left: np.ndarray, room: int, rng: np.random.Generator) -> np.ndarray:
+    """How many of ``room`` blocks come from each source, by what the sources have ``left`` and never more than that."""
+    taken = np.zeros_like(left)
+    while short := room - int(taken.sum()):
+        open_ = left - taken
+        taken += np.minimum(rng.multinomial(short, open_ / open_.sum()), open_)
+    return taken
+
+
+def shard_draw(shard: int, slots: list[int], seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """(first slot, number of slots) of each source in a shard; all shards together use up every source's ``slots``.
+
+    The blocks are drawn for half of the shards, then for half of these, down to
+    the one asked for. Any shard can thus be drawn by itself.
+    """
+    first, left = np.zeros(len(slots), np.int64), np.array(slots, np.int64)
+    low, high = 0, math.ceil(sum(slots) / SHARD_BLOCKS)
+    while high - low > 1:
+        middle = (low + high) // 2
+        part = drawn(left, (middle - low) * SHARD_BLOCKS, np.random.default_rng([seed, low, high]))
+        if shard < middle:
+            left, high = part, middle
+        else:
+            first, left, low = first + part, left - part, middle
+    return first, left
 
 
 def _slots(sizes: list[int], wanted: list[int], block: int, seed: int, spark) -> DataFrame:
@@ -98,13 +109,13 @@ def _slots(sizes: list[int], wanted: list[int], block: int, seed: int, spark) ->
     blocks = [math.ceil(size / block) for size in sizes]
     # A pass takes each block once, the short last one at its end.
     counts = [w // s * b + math.ceil(w % s / block) if s else 0 for s, w, b in zip(sizes, wanted, blocks, strict=True)]
-    plan = spark.createDataFrame(list(draws(counts, seed)), "shard int, source_no int, first long, n long")
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                source, n, size = row["source_no"], blocks[row["source_no"]], sizes[row["source_no"]]
-                slot = np.arange(row["first"], row["first"] + row["n"])
+        for shard in (s for batch in batches for s in batch.column("id").to_pylist()):
+            first, taken = shard_draw(shard, counts, seed)
+            for source in np.flatnonzero(taken).tolist():
+                n, size = blocks[source], sizes[source]
+                slot = np.arange(first[source], first[source] + taken[source])
                 turn, index = slot // n, slot % n
                 at = index.copy()
                 whole = size // block
@@ -116,14 +127,14 @@ def _slots(sizes: list[int], wanted: list[int], block: int, seed: int, spark) ->
                         pa.array(np.full(len(slot), source), pa.int32()),
                         pa.array(at),
                         pa.array(turn, pa.int32()),
-                        pa.array(np.full(len(slot), row["shard"]), pa.int32()),
+                        pa.array(np.full(len(slot), shard), pa.int32()),
                         pa.array(words.mix(slot.astype(np.uint64) + np.uint64(source << 40)).view(np.int64)),
                         pa.array(np.minimum(block, wanted[source] - turn * size - index * block)),
                     ],
                     names=["source_no", "block", "pass", "shard", "turn", "up_to"],
                 )
 
-    return plan.mapInArrow(fill, _SLOTS)
+    return spark.range(math.ceil(sum(counts) / SHARD_BLOCKS)).mapInArrow(fill, _SLOTS)
 
 
 def mix(
@@ -200,21 +211,20 @@ def mixed_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """The pieces of text in the mix, one row each with all columns of ``docs``.
 
     ``text`` is cut to the piece and ``n_chars``, where there is one, counts its
-    characters. Rows equal in doc_id and text are cut alike.
+    characters. Of rows equal in doc_id and text, one gives the pieces of all.
     """
     columns = docs.columns
-    cuts = (
-        spans.groupBy("row", "doc_id", "text_hash")
-        .agg(F.collect_list(F.struct("first_word", "n_words")).alias("_cuts"))
-        .dropDuplicates(["doc_id", "text_hash"])
-        .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_cuts")
+    docs = without_repeats(docs)
+    cuts = spans.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(
+        F.collect_list(F.struct("first_word", "n_words")).alias("cuts")
     )
-    joined = docs.join(cuts, docs.doc_id.eqNullSafe(cuts["_id"]) & (F.xxhash64(docs.text) == cuts["_hash"]))
+    joined = docs.join(cuts, docs["doc_id"].eqNullSafe(cuts["id"]) & (F.xxhash64(docs["text"]) == cuts["hash"]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces = batch.column("_cuts").to_pylist()
-            for block in words.split(batch.column("text"), words.NOT_SPACE):
+            pieces = batch.column("cuts").to_pylist()
+            held = dict(zip(columns, batch.column("doc").flatten(), strict=True))
+            for block in words.split(held["text"], words.NOT_SPACE):
                 rows, texts = [], []
                 for i in range(block.n_texts):
                     for piece in pieces[block.first + i]:
@@ -225,8 +235,7 @@ def mixed_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
                 text = pa.array(texts, pa.string())
                 new = {"text": text, "n_chars": pa.compute.utf8_length(text).cast(pa.int64())}
                 at = pa.array(rows, pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [new[c] if c in new else batch.column(c).take(at) for c in columns], names=columns
-                )
+                yield pa.RecordBatch.from_arrays([new[c] if c in new else held[c].take(at) for c in columns], names=columns)
 
-    return joined.select(*columns, "_cuts").mapInArrow(cut, docs.schema)
+    doc = F.struct(*(docs[c].alias(c) for c in columns)).alias("doc")
+    return joined.select(doc, cuts["cuts"]).mapInArrow(cut, docs.schema)

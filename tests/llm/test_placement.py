@@ -64,6 +64,25 @@ def test_mixed_texts_are_the_spans_of_their_documents(spark):
     assert mixing.mixed_texts(empty, mixing.mix(empty).spans).collect() == []
 
 
+def test_repeated_rows_are_written_as_planned(spark):
+    rows = [(1, "a b c d e f g h i j", "a", 19)] * 3 + [(2, "k l m n", "b", 7)]
+    docs = _docs(spark, rows).withColumn("_cuts", F.lit("clash"))
+    mixed = mixing.mix(docs, block=4)
+    planned = sum(r.taken for r in mixing.taken(mixed).collect())
+    assert sum(len(r.text.split()) for r in mixing.mixed_texts(docs, mixed.spans).collect()) == planned > 34
+
+
+def test_shards_drawn_one_by_one_use_every_slot_once(monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 10)
+    slots = [57, 0, 31, 5]
+    used = np.zeros(4, np.int64)
+    for shard in range(10):
+        first, n = mixing.shard_draw(shard, slots, seed=3)
+        assert first.tolist() == used.tolist() and n.sum() == (10 if shard < 9 else 3)
+        used += n
+    assert used.tolist() == slots
+
+
 @pytest.mark.parametrize("n", [0, 5, 1003])
 def test_shards_are_balanced_and_gapless(spark, n):
     docs = spark.range(n).select(F.col("id").alias("doc_id"), F.lit("x").alias("slot"), F.lit(None).cast("int").alias("before"))
@@ -94,6 +113,14 @@ def test_growing_the_ring_moves_no_point():
     assert small < large and {shard for _, shard in large - small} == {8}
 
 
+def test_a_new_shard_takes_few_rows_from_the_others(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"))
+    small, large = ({r.doc_id: r.shard for r in sharding.ring_shards(docs, n).collect()} for n in (8, 9))
+    moved = sum(small[i] != large[i] for i in small)
+    # The new shard's ninth must move; equal counts cost some more moves among the others.
+    assert 20_000 // 9 <= moved <= 20_000 // 4
+
+
 def test_token_files_give_back_every_document(spark, tmp_path):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["It's 42 # signs here", None, "", "Café CAFÉ ́x <|endoftext|> <|ENDOFTEXT|>", " wide  spaces ", "word " * 3000]
