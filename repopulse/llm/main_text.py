@@ -54,6 +54,8 @@ ASIDE_NAMES = frozenset(
 )
 #: A name that begins with one of these tells what an element holds or lacks, not what it is: "has-sidebar".
 ABOUT_CONTENTS = frozenset("has with no without".split())
+#: Of these words, those for what readers wrote: an article element in there is one of their comments.
+COMMENT_NAMES = frozenset("comment comments commentlist replies responses disqus respond".split())
 ARTICLE_NAMES = frozenset("article main content post entry story body text".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 header".split())
 
@@ -71,6 +73,7 @@ class Element:
     end: int = 0
     #: Set aside by its name or as a form only, not by an element of ASIDE around it.
     doubtful: bool = False
+    comments: bool = False
     held: float = 0.0
 
 
@@ -101,19 +104,22 @@ def _open(tag: str, attributes: str, parent: Element, spared: bool) -> Element:
     named = tag == "form" or (bool(names & ASIDE_NAMES) and not own)
     bonus = 25.0 * (tag in ("article", "main") or bool(names & ARTICLE_NAMES and tag in ("div", "section")))
     doubtful = not aside and (parent.doubtful or (named and not spared and not parent.skipped))
-    return Element(tag, parent, parent.skipped or aside or doubtful, bonus, doubtful=doubtful)
+    comments = parent.comments or (bool(names & COMMENT_NAMES) and not own)
+    return Element(tag, parent, parent.skipped or aside or doubtful, bonus, doubtful=doubtful, comments=comments)
 
 
 def main_text(page: str) -> str:
     """The article's blocks in page order, one a line; empty if the page has no text outside menus and the like."""
     elements, blocks = _read(page, frozenset())
     if any(e.held for e in elements):
-        doubtful = frozenset(i for i, e in enumerate(elements) if e.doubtful)
-        spared = _misnamed(elements, blocks)
-        if spared:
+        misnamed = _misnamed(elements, blocks)
+        if spared := next(misnamed):
             elements, blocks = _read(page, spared)
-        if not blocks:
-            elements, blocks = _read(page, doubtful)
+        # Only where no paragraph is left can the article lie in what was set aside.
+        for spared in misnamed:
+            if any(b.here.tag not in HEADINGS for b in blocks):
+                break
+            elements, blocks = _read(page, spared) if spared else (elements, blocks)
     return "\n".join(blocks[i].text for i in sorted(_article(elements, blocks)))
 
 
@@ -121,37 +127,35 @@ def _points(text: str, linked: int) -> float:
     return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(linked / len(text), 1))
 
 
-def _misnamed(elements: list[Element], blocks: list[Block]) -> frozenset[int]:
-    """Places of the elements set aside that hold an article or main element, or most of the page's points.
+def _misnamed(elements: list[Element], blocks: list[Block]) -> Iterator[frozenset[int]]:
+    """Places of elements set aside that the article may lie in, the best guess first.
 
-    A name still counts where the article is seen elsewhere: long comments
-    below a short article are not the article.
+    These are the ones around an article or main element, unless another such
+    element was read: its article is the page's, however long the surroundings
+    are. The further guesses are for pages without any other text: what holds
+    most of the page's points, then everything but comments, then everything.
     """
     total = sum(e.points + e.held for e in elements)
-    articles = {id(e) for e in elements if e.tag in ("article", "main")}
+    articles = {id(e) for e in elements if e.tag in ("article", "main") and not e.comments}
     holds = set()
     for e in reversed(elements):
         if e.parent is not None:
             e.parent.held += e.held
             if e.held and (id(e) in articles or id(e) in holds):
                 holds.add(id(e.parent))
-    # The innermost marked elements around the paragraphs read, and how many of them are around each element.
-    nearest: dict[int, Element | None] = {}
+    # The innermost articles around the paragraphs read, and how many of them are around each element.
+    nearest: dict[int, int | None] = {}
     for e in elements:
-        nearest[id(e)] = e if e.bonus else nearest.get(id(e.parent))
-    seen = {id(m): m for b in blocks if b.here.tag not in HEADINGS and (m := nearest[id(b.here)]) is not None}
-    seen_articles = sum(m.tag in ("article", "main") for m in seen.values())
-    around: dict[int, tuple[int, int]] = {id(None): (0, 0)}
-    out = set()
-    for i, e in enumerate(elements):
-        marked, in_articles = around[id(e.parent)]
-        around[id(e)] = marked + (id(e) in seen), in_articles + (id(e) in seen and id(e) in articles)
-        if e.doubtful:
-            signs = (id(e) in holds) + (e.held > total / 2)
-            elsewhere = (len(seen) > marked) + (seen_articles > in_articles)
-            if signs > (0 if e.tag == "form" else elsewhere):
-                out.add(i)
-    return frozenset(out)
+        nearest[id(e)] = id(e) if id(e) in articles else nearest.get(id(e.parent))
+    seen = {nearest[id(b.here)] for b in blocks if b.here.tag not in HEADINGS} - {None}
+    around: dict[int, int] = {id(None): 0}
+    for e in elements:
+        around[id(e)] = around[id(e.parent)] + (id(e) in seen)
+    doubtful = [(i, e) for i, e in enumerate(elements) if e.doubtful]
+    yield frozenset(i for i, e in doubtful if id(e) in holds and len(seen) <= around[id(e)])
+    yield frozenset(i for i, e in doubtful if e.held > total / 2 and not e.comments)
+    yield frozenset(i for i, e in doubtful if not e.comments)
+    yield frozenset(i for i, _ in doubtful)
 
 
 def _read(page: str, spared: frozenset[int]) -> tuple[list[Element], list[Block]]:
