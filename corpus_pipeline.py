@@ -12,64 +12,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.llm import decontamination, mixing, near_duplicates, quality_rules, sharding
+from repopulse.llm.repeats import without_repeats
 from repopulse.session import materialized, scratch_root
 
 
-def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, written once so that it stays the same."""
-    path = f"{scratch_root(spark)}/rows"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+def _texts(docs: DataFrame) -> DataFrame:
+    """The texts, each under its own hash: a doc_id may be missing, or repeated with another text."""
+    return docs.select(F.xxhash64("text").alias("doc_id"), "text")
 
 
-def _by_row(rows: DataFrame) -> DataFrame:
-    """The texts under their row numbers, since a doc_id may be missing or repeated."""
-    return rows.select(F.col("_row").alias("doc_id"), "text")
-
-
-def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose row number is not among the doc_ids of ``rejected``."""
-    return rows.join(rejected.select(F.col("doc_id").alias("_row")), "_row", "left_anti").drop("_row")
+def _without_texts(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose text's hash is not among the doc_ids of ``rejected``."""
+    rejected = rejected.select(F.col("doc_id").alias("hash")).distinct()
+    return docs.join(rejected, F.xxhash64(docs["text"]) == rejected["hash"], "left_anti")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject; rules are learned from the labels table."""
-    rows = _numbered(spark, docs)
-    labels = spark.read.parquet(f"{source_dir}/labels.parquet").filter("quality IS NOT NULL")
-    known = rows.filter(~quality_rules.held_out(F.col("doc_id"))).join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
-    measured = materialized(quality_rules.with_statistics(_by_row(rows)))
-    labelled = measured.withColumnRenamed("doc_id", "_row").join(known.select("doc_id", "_row", "label"), "_row")
-    model = quality_rules.fit(labelled, quality_rules.FIT_ROWS)
-    return _without(rows, measured.filter(model.score() < quality_rules.GOOD))
+    """Drop the documents that the quality rules reject; rules are learned from the labels table.
+
+    Null and empty texts are judged like others. Equal texts stay or go together.
+    """
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").filter("quality IS NOT NULL").select("doc_id", F.col("quality").alias("label"))
+    known = docs.filter(~quality_rules.held_out(F.col("doc_id"))).select("doc_id", F.xxhash64("text").alias("hash")).join(labels, "doc_id")
+    measured = materialized(quality_rules.with_statistics(_texts(docs)))
+    each = measured.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "hash")
+    model = quality_rules.fit(each.join(known, "hash"), quality_rules.FIT_ROWS)
+    return _without_texts(docs, measured.filter(model.score() < quality_rules.GOOD))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near-copies, by five-word shingles.
 
-    One without a doc_id is kept only if its whole group has none. Documents without words stay.
+    One without a doc_id is kept only if its whole group has none. Documents
+    without words stay, but of rows equal in doc_id and text only one does.
     """
-    rows = _numbered(spark, docs)
-    found = near_duplicates.near_duplicates(_by_row(rows)).filter("n_shingles > 0").select(F.col("doc_id").alias("_row"), "component_id")
-    groups = materialized(found.join(rows.select("_row", "doc_id"), "_row"))
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = groups.groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
-    return _without(rows, groups.join(first, "_row", "left_anti").select(F.col("_row").alias("doc_id")))
+    found = near_duplicates.near_duplicates(_texts(docs)).filter("n_shingles > 0")
+    groups = found.select(F.col("doc_id").alias("hash"), "component_id").distinct()
+    rows = materialized(docs.select("doc_id", F.xxhash64("text").alias("hash")).distinct().join(groups, "hash"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "hash")
+    first = rows.groupBy("component_id").agg(F.min(order).alias("first"))
+    others = (
+        rows.join(first, "component_id")
+        .filter((F.col("hash") != F.col("first.hash")) | ~F.col("doc_id").eqNullSafe(F.col("first.doc_id")))
+        .select(F.col("doc_id").alias("other_id"), F.col("hash").alias("other_hash"))
+    )
+    same = docs["doc_id"].eqNullSafe(others["other_id"]) & (F.xxhash64(docs["text"]) == others["other_hash"])
+    kept = docs.join(others, same, "left_anti")
+    return without_repeats(kept)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
-    rows = _numbered(spark, docs)
-    overlap = decontamination.benchmark_overlap(_by_row(rows), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
-    return _without(rows, overlap.filter(decontamination.contaminated(F.col("n_words"), F.col("spans"))))
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Documents without words stay. Equal texts stay or go together.
+    """
+    overlap = decontamination.benchmark_overlap(_texts(docs), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+    return _without_texts(docs, overlap.filter(decontamination.contaminated(F.col("n_words"), F.col("spans"))))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Take words of each source by weight; a row is a piece of a document, once for each time it is taken."""
+    """Take words of each source by weight; a row is a piece of a document, once for each time it is taken.
+
+    Documents without words, null texts among them, are not taken. Rows equal in
+    doc_id and text count as often as they occur.
+    """
     return mixing.mixed_texts(docs, mixing.mix(docs).spans)
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Give every row its shard and its slot there."""
+    """Give every row its shard and its slot there, whether or not it has a doc_id or a text."""
     return sharding.ring_shards(docs)
 
 
