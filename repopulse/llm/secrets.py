@@ -1,10 +1,14 @@
 """Find credentials in texts: by fixed patterns, and by a small network trained on their findings.
 
 The patterns name three kinds of secret. Every other long token with a digit is
-a candidate, and so is every token after a colon or equals sign. A convolutional network over characters reads each candidate with
-the text around it; it is trained on labelled findings, calibrated on findings
-it has not seen, and its threshold is set so that a stated share of true
-findings passes.
+a candidate, and so is every token after a colon or equals sign. A convolutional
+network over characters reads each candidate with the text around it. It is
+trained on labelled findings, calibrated on findings it has not seen, and its
+threshold is set so that a stated share of true findings passes.
+
+The patterns know their secrets by names such as "password". The network is to
+find others, so it never sees the name that a token is assigned to, and learns
+from secrets written in other letters and standing in other places too.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +33,34 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: A token may end in equals signs; elsewhere they part a name from what it is given.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: What is assigned to any name.
 ASSIGNED = re.compile(r"[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]{6,})")
+#: The name that the token after it is assigned to.
+NAME = re.compile(r"[^\W_][\w.-]*(?=[\"']?\x20*[:=]\x20*[\"']?\Z)")
+#: An ordinary word, as bytes.
+WORD = re.compile(rb"[A-Za-z?.,]{4,}")
 
 #: Characters shown to the network before, in and after a candidate.
 BEFORE, WITHIN, AFTER = 24, 40, 8
 WIDTH = BEFORE + WITHIN + AFTER
 #: Labelled findings of each label that a detector is trained on at most, and needs at least.
 TRAIN_ROWS, LEAST_ROWS = 2_000, 20
-
+OUTNUMBER = 8
+
+#: What secrets are written in: hexadecimal digits, or digits with small letters, capitals or both.
+ALPHABETS = tuple(
+    np.frombuffer(a.encode(), np.uint8)
+    for a in (
+        digits + ascii_lowercase[:6],
+        digits + ascii_lowercase,
+        digits + ascii_uppercase,
+        digits + ascii_letters,
+    )
+)
+_LETTER = np.zeros(256, bool)
+_LETTER[ALPHABETS[-1]] = True
 _TOKEN = np.zeros(256, bool)
 _TOKEN[[*range(48, 58), *range(65, 91), *range(97, 123), *b"+/_=-"]] = True
 _SPAN = "struct<start:int,end:int,kind:int>"
@@ -45,8 +68,8 @@ _SEEN = f"doc_id long, spans array<{_SPAN}>, findings array<struct<start:int,end
 
 
 def view(text: str, start: int, end: int) -> bytes:
-    """A candidate with its surroundings as WIDTH bytes; characters beyond ASCII are one kind."""
-    before = text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0")
+    """A candidate with its surroundings as WIDTH bytes; characters beyond ASCII are one kind, and all assigned names are one."""
+    before = NAME.sub("name", text[max(0, start - 2 * BEFORE) : start])[-BEFORE:].rjust(BEFORE, "\0")
     within = text[start : min(end, start + WITHIN)].ljust(WITHIN, "\0")
     after = text[end : end + AFTER].ljust(AFTER, "\0")
     return (before + within + after).encode("ascii", "replace")
@@ -210,12 +233,91 @@ def as_codes(views: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(views), np.uint8).reshape(-1, WIDTH)
 
 
-def recall_threshold(detector: Detector, views: DataFrame, recall: float) -> float:
-    """The highest threshold that ``recall`` of the ``views`` pass, to a thousandth of the log odds."""
+def moved(codes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The candidates of ``codes`` in the surroundings of ``others``, which are used again as often as needed."""
+    out = np.resize(others, codes.shape) if len(others) else np.zeros_like(codes)
+    out[:, BEFORE : BEFORE + WITHIN] = codes[:, BEFORE : BEFORE + WITHIN]
+    return out
+
+
+def alone(codes: np.ndarray) -> np.ndarray:
+    """The candidates without their surroundings."""
+    return moved(codes, np.zeros((1, WIDTH), np.uint8))
+
+
+def rewritten(codes: np.ndarray, turn: int = 0) -> np.ndarray:
+    """Secrets like these: letters and digits drawn anew from one of ALPHABETS, and some of them shorter.
+
+    The same secret is rewritten alike in the same turn.
+    """
+    own = words.mix(codes.astype(np.uint64) + (np.arange(WIDTH, dtype=np.uint64) << np.uint64(8))).sum(axis=1, dtype=np.uint64)
+    own = words.mix(own + np.uint64(turn))
+    place = np.arange(WITHIN, dtype=np.uint64)
+    chance = words.mix(own[:, None] + place)
+    out = codes.copy()
+    inside = out[:, BEFORE : BEFORE + WITHIN]
+    for i, alphabet in enumerate(ALPHABETS):
+        chosen = _LETTER[inside] & (own % np.uint64(len(ALPHABETS)) == i)[:, None]
+        inside[chosen] = alphabet[(chance % np.uint64(len(alphabet))).astype(np.int64)][chosen]
+    inside[place >= (16 + (own >> np.uint64(8)) % np.uint64(WITHIN - 15))[:, None]] = 0
+    return out
+
+
+def ordinary(codes: np.ndarray) -> np.ndarray:
+    """The longest word before each candidate, shown as if it were one."""
+    out = []
+    for row in codes:
+        before, rest = row[:BEFORE].tobytes(), row[BEFORE:].tobytes()
+        if found := max(WORD.finditer(before), key=lambda m: len(m[0]), default=None):
+            after = (before[found.end() :] + rest)[:AFTER]
+            out.append(before[: found.start()].rjust(BEFORE, b"\0") + found[0].ljust(WITHIN, b"\0") + after)
+    return as_codes(out)
+
+
+def variants(true: np.ndarray, least: int) -> np.ndarray:
+    """At least ``least`` rewritten secrets."""
+    return np.concatenate([rewritten(true, turn) for turn in range(1 + least // len(true))])
+
+
+def lessons(true: np.ndarray, false: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Findings with their labels, varied so that neither the surroundings nor an alphabet gives a secret away."""
+    others = variants(true, 3 * max(len(true), len(false)))
+    plain = np.concatenate([false, ordinary(np.concatenate([true, false]))])
+    secret = np.concatenate([true, others[::3], moved(others[1::3], false), alone(others[2::3])])
+    harmless = np.concatenate([plain, moved(plain[::2], true), alone(plain[1::2])])
+    return np.concatenate([secret, harmless]), np.repeat([1.0, 0.0], [len(secret), len(harmless)])
+
+
+def without_likely_secrets(true: np.ndarray, false: np.ndarray, seed: int) -> np.ndarray:
+    """The findings in ``false`` that don't look like secrets that no pattern matched.
+
+    A detector is trained on the first characters alone, with OUTNUMBER secrets
+    for each other finding. Where unlabelled secrets are written like labelled
+    ones, these then prevail, whatever the length and the place of the former.
+    """
+
+    def begins(codes: np.ndarray) -> np.ndarray:
+        out = alone(codes)
+        out[:, BEFORE + 16 :] = 0
+        return out
+
+    secret = begins(variants(true, OUTNUMBER * len(false)))
+    detector = Detector.new(seed)
+    detector.fit(np.concatenate([secret, begins(false)]), np.repeat([1.0, 0.0], [len(secret), len(false)]), seed, epochs=6)
+    return false[detector.score(begins(false)) < 0.5]
+
+
+def recall_threshold(detector: Detector, views: DataFrame, false: np.ndarray, recall: float) -> float:
+    """The highest threshold that ``recall`` of the ``views`` pass, to a thousandth of the log odds.
+
+    They must pass as they are, and also rewritten, alone and in the surroundings of ``false``.
+    """
 
     def odds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            p = detector.score(as_codes(batch.column("view").to_pylist()))
+            codes = as_codes(batch.column("view").to_pylist())
+            others = rewritten(codes)
+            p = np.minimum.reduce([detector.score(c) for c in (codes, alone(others), moved(others, false))])
             yield pa.RecordBatch.from_arrays([pa.array(np.floor(1_000 * np.log(p / (1 - p))).astype(np.int64))], names=["odds"])
 
     lowest = views.select("view").mapInArrow(odds, "odds long").agg(F.expr(f"percentile_disc({1 - recall}) WITHIN GROUP (ORDER BY odds)")).first()[0]
@@ -225,33 +327,33 @@ def recall_threshold(detector: Detector, views: DataFrame, recall: float) -> flo
 def train(findings: DataFrame, recall: float = 0.95, rows: int = TRAIN_ROWS, seed: int = 0) -> Detector | None:
     """A detector from labelled ``findings`` (view, label), at most ``rows`` of each label; None with under LEAST_ROWS.
 
-    Repeated findings count once. Each is also shown without its surroundings,
-    so that the network learns what secrets look like and not only which words
-    announce them. A quarter of the candidates, wherever they stand, is kept
-    out of training; all true ones among them set the threshold.
+    Repeated findings count once. A quarter of the candidates, wherever they
+    stand, is kept out of training. All true ones among them set the threshold:
+    it is met by ``recall`` of them even where nothing around them tells what
+    they are.
+
+    Label 0 only says that no pattern matched, so secrets may be among these
+    findings; those that look like it are left out.
     """
     findings = materialized(findings.select("view", "label").distinct())
     late = F.pmod(F.xxhash64(F.substring("view", BEFORE + 1, WITHIN)), F.lit(4)) == 0
 
-    def sample(part: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
-        views = [
-            [bytes(r["view"]) for r in part.filter(F.col("label") == label).select("view").orderBy(F.xxhash64("view"), "view").limit(size).collect()]
-            for label in (0, 1)
-        ]
-        codes = as_codes(views[0] + views[1])
-        bare = codes.copy()
-        bare[:, :BEFORE] = bare[:, BEFORE + WITHIN :] = 0
-        sizes = [len(v) for v in views]
-        return np.concatenate([codes, bare]), np.tile(np.repeat([0.0, 1.0], sizes), 2), sizes
-
-    codes, labels, seen = sample(findings.filter(~late), rows - rows // 4)
-    unseen_codes, unseen_labels, unseen = sample(findings.filter(late), rows // 4)
-    if min(a + b for a, b in zip(seen, unseen, strict=True)) < LEAST_ROWS or not min(*seen, *unseen):
+    def sample(part: DataFrame, label: int, size: int) -> np.ndarray:
+        chosen = part.filter(F.col("label") == label).select("view").orderBy(F.xxhash64("view"), "view").limit(size)
+        return as_codes([bytes(r["view"]) for r in chosen.collect()])
+
+    true, false = (sample(findings.filter(~late), label, rows - rows // 4) for label in (1, 0))
+    late_true, late_false = (sample(findings.filter(late), label, rows // 4) for label in (1, 0))
+    enough = min(len(true) + len(late_true), len(false) + len(late_false)) >= LEAST_ROWS
+    if not enough or not min(map(len, (true, false, late_true, late_false))):
+        return None
+    false, late_false = (without_likely_secrets(true, part, seed) for part in (false, late_false))
+    if not len(false) or not len(late_false):
         return None
     detector = Detector.new(seed)
-    detector.fit(codes, labels, seed)
-    detector.calibrate(unseen_codes, unseen_labels)
-    detector.threshold = recall_threshold(detector, findings.filter(late & (F.col("label") == 1)), recall)
+    detector.fit(*lessons(true, false), seed)
+    detector.calibrate(*lessons(late_true, late_false))
+    detector.threshold = recall_threshold(detector, findings.filter(late & (F.col("label") == 1)), late_false, recall)
     return detector
 
 
