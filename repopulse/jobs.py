@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from repopulse.operators import activity as act
 from repopulse.operators import alert_reports as ar
 from repopulse.operators import alerts as al
+from repopulse.operators import audience as au
 from repopulse.operators import dimensions as dim
 from repopulse.operators import enrichment as enr
 from repopulse.operators import ingest as ing
+from repopulse.operators import levels as lv
 from repopulse.operators import quality as qa
 from repopulse.operators import reads as rd
 from repopulse.operators import related as rel
@@ -437,6 +439,28 @@ def related_repos(spark, source_dir):
     return rel.related_repos(inputs(spark, source_dir).staged)
 
 
+def star_rings(spark, source_dir):
+    """Groups of accounts that star the same repositories at nearly the same time."""
+    return au.star_rings(inputs(spark, source_dir).staged)
+
+
+def contribution_paths(spark, source_dir):
+    """How many stargazers of each repository went on to fork it and to work on a pull request."""
+    return au.contribution_paths(inputs(spark, source_dir).staged)
+
+
+def level_shifts(spark, source_dir):
+    """The days on which a repository's activity moved to a lasting new level."""
+    return lv.level_shifts(inputs(spark, source_dir).activity)
+
+
+def people_in_range(spark, source_dir):
+    """Store each day's people per repository, then estimate those of every week and four weeks from the stored days."""
+    wh = new_warehouse(spark)
+    wh.replace("daily_repo_people", au.daily_people(inputs(spark, source_dir).staged), layout="range")
+    return au.people_in_range(wh.read("daily_repo_people"))
+
+
 def compare_alert_thresholds(spark, source_dir):
     """How many repository alerts each day would have under other low thresholds."""
     return ar.compare_alert_thresholds(materialized(inputs(spark, source_dir).enriched()))

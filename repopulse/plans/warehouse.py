@@ -52,6 +52,7 @@ TABLES: dict[str, Table] = {
     "events": Table("raw/events", schemas.RAW_EVENTS, DAY, ("repo_name",)),
     "stg_github_events": Table("staging/stg_github_events", schemas.STAGED_EVENTS, DAY, ("repo_name",)),
     "daily_repo_activity": Table("staging/daily_repo_activity", schemas.DAILY_ACTIVITY, DAY, ("repo_name",)),
+    "daily_repo_people": Table("staging/daily_repo_people", schemas.DAILY_PEOPLE, DAY, ("repo_name",)),
     "repo_dim": Table("staging/repo_dim", schemas.REPO_DIM, None, ("repo_name",)),
     "trending_repos_daily": Table("mart/trending_repos_daily", schemas.TRENDING_REPOS, DAY, ("repo_name",)),
     "trending_repos_enriched": Table(

@@ -170,3 +170,6 @@ CLEAN_EVENTS = struct_of(
 
 #: Records that the repair set aside, with the reason.
 QUARANTINED_EVENTS = T.StructType([*ARCHIVE_EVENT.fields, T.StructField("reason", T.StringType())])
+
+#: A sketch of the accounts active in a repository on a day: see repopulse.operators.audience.
+DAILY_PEOPLE = struct_of(("event_date", _DATE), ("repo_name", _S), ("people", T.BinaryType()))
