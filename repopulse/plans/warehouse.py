@@ -52,6 +52,7 @@ TABLES: dict[str, Table] = {
     "events": Table("raw/events", schemas.RAW_EVENTS, DAY, ("repo_name",)),
     "stg_github_events": Table("staging/stg_github_events", schemas.STAGED_EVENTS, DAY, ("repo_name",)),
     "daily_repo_activity": Table("staging/daily_repo_activity", schemas.DAILY_ACTIVITY, DAY, ("repo_name",)),
+    "alert_activity": Table("staging/alert_activity", schemas.DAILY_ACTIVITY, DAY, ("repo_name",)),
     "daily_repo_people": Table("staging/daily_repo_people", schemas.DAILY_PEOPLE, DAY, ("repo_name",)),
     "repo_dim": Table("staging/repo_dim", schemas.REPO_DIM, None, ("repo_name",)),
     "trending_repos_daily": Table("mart/trending_repos_daily", schemas.TRENDING_REPOS, DAY, ("repo_name",)),
@@ -131,6 +132,22 @@ class Warehouse:
         """Add rows; nothing already in the table is removed or merged."""
         self._writer(name, self._ordered(name, df)).mode("append").save(self.path(name))
 
+    def append_batch(self, name: str, df: DataFrame, batch: str) -> None:
+        """Add the rows of one streamed batch; the same batch written again replaces its own rows only.
+
+        Each day's rows go into a folder named after the batch inside the day's
+        folder, so they are read with the day and go when the day is replaced.
+        """
+        partition = self.tables[name].partition
+        rows = self._ordered(name, df).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for day in sorted(r[0] for r in rows.select(partition).distinct().collect()):
+                folder = f"{self.path(name)}/{partition}={day.isoformat()}/batch-{batch}"
+                own = rows.where(F.col(partition) == F.lit(day)).drop(partition)
+                own.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+        finally:
+            rows.unpersist()
+
     def replace(self, name: str, df: DataFrame, layout: str | None = None) -> None:
         """Replace the whole table with ``df``; if computing it fails, the table stays as it was.
 

@@ -8,13 +8,13 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from repopulse import TrendParams, jobs
 from repopulse.operators import alerts as al
 from repopulse.operators.rollups import trending_languages_daily
 from repopulse.plans import daily
 from repopulse.plans.warehouse import Warehouse
-from repopulse.sources import read_archive
 from repopulse.streaming import StreamTables, read_archive_stream
 from repopulse.streaming import events as ev
 from repopulse.session import UTC
@@ -67,7 +67,7 @@ def src(spark, data_root):
 
 
 def test_ingest_resumes_without_loss_or_repeats(spark, shard_files, src):
-    _, wh = _run_in_two_parts(spark, shard_files, lambda r, t, w, folder: ev.stream_ingest_events(r, lambda: read_archive(spark, folder), t, w))
+    _, wh = _run_in_two_parts(spark, shard_files, lambda r, t, w, _: ev.stream_ingest_events(r, t, w))
     assert bag(wh.read("events").collect()) == bag(src.raw.collect())
     # Batch ingest goes on in the same table.
     day = src.latest_day()
@@ -76,6 +76,22 @@ def test_ingest_resumes_without_loss_or_repeats(spark, shard_files, src):
     assert bag(wh.read("events").collect()) == bag(src.raw.collect())
 
 
+def test_ingest_needs_no_file_twice(spark, shard_files, src):
+    """Shards that were read may leave the archive, and a batch run again replaces its own rows."""
+    root = tempfile.mkdtemp(prefix="repopulse-append-")
+    tables, wh, source = StreamTables(root), Warehouse(spark, root), tempfile.mkdtemp(prefix="repopulse-stream-src-")
+    for part in (shard_files[:20], shard_files[20:]):
+        _feed(part, source)
+        records = read_archive_stream(spark, source, "*.parquet")
+        ev.stream_ingest_events(records, tables, wh).awaitTermination()
+        for path in os.listdir(source):
+            os.unlink(f"{source}/{path}")
+    assert bag(wh.read("events").collect()) == bag(src.raw.collect())
+    for _ in range(2):
+        wh.append_batch("events", src.raw, "again")
+    assert wh.read("events").count() == 2 * src.raw.count()
+
+
 def test_activity_after_restart_equals_batch(spark, shard_files, src):
     _, wh = _run_in_two_parts(spark, shard_files, lambda r, t, w, _: ev.stream_daily_activity(r, t, w))
     assert bag(wh.read("daily_repo_activity").collect()) == bag(src.activity.collect())
@@ -85,8 +101,9 @@ def test_a_replayed_batch_is_not_counted_twice(spark, src):
     root = tempfile.mkdtemp(prefix="repopulse-replay-")
     tables, wh = StreamTables(root), Warehouse(spark, root).create()
     batch = src.archive
-    for _ in range(2):
-        ev._update_activity(batch, 7, tables, wh)
+    early = F.pmod(F.xxhash64("event_id"), F.lit(3)) == 0
+    for part, batch_id in ((early, 6), (~early, 7), (~early, 7)):
+        ev._update_activity(batch.where(part), batch_id, tables, wh)
     assert bag(wh.read("daily_repo_activity").collect()) == bag(src.activity.collect())
 
 
@@ -98,7 +115,7 @@ def test_alerts_wait_for_the_next_shard_and_match_all_days(spark, shard_files, s
         return ev.stream_repo_alerts(records, tables, wh, src.languages, src.licenses, PARAMS, NOW)
 
     tables, wh = _run_in_two_parts(spark, shard_files, start)
-    newest = max(ev._distinct_days(wh.read("daily_repo_activity")))
+    newest = max(ev._distinct_days(wh.read("alert_activity")))
     assert newest not in ev._published_days(spark, tables)
     assert ev.publish_remaining(spark, tables, wh, src.languages, src.licenses, PARAMS, NOW) == [newest]
     enriched = src.enriched(PARAMS)
@@ -146,14 +163,29 @@ def test_streams_read_every_archive_layout(spark, data_root, kind):
     )
 
 
-def test_two_streams_share_a_root(spark, shard_files, src):
-    def both(records, tables, wh, _):
-        ev.stream_daily_activity(records, tables, wh).awaitTermination()
-        return ev.stream_repo_alerts(records, tables, wh, src.languages, src.licenses, PARAMS)
+def test_two_streams_share_a_root(spark, data_root, src):
+    """Each stream in turn reads a further third of every day, and both end at the batch results."""
+    table = pq.read_table(f"{data_root}/sf0.01/archive_events.parquet")
+    source, root = tempfile.mkdtemp(prefix="repopulse-stream-src-"), tempfile.mkdtemp(prefix="repopulse-stream-")
+    tables, wh = StreamTables(root), Warehouse(spark, root)
+    for part in range(3):
+        pq.write_table(table.take(list(range(part, len(table), 3))), f"{source}/{part}.parquet")
+        records = read_archive_stream(spark, source, "*.parquet")
+        ev.stream_repo_alerts(records, tables, wh, src.languages, src.licenses, PARAMS, NOW).awaitTermination()
+        if part != 1:
+            ev.stream_daily_activity(records, tables, wh).awaitTermination()
+    ev.publish_remaining(spark, tables, wh, src.languages, src.licenses, PARAMS, NOW)
+    assert bag(wh.read("daily_repo_activity").collect()) == bag(src.activity.collect())
+    enriched = src.enriched(PARAMS)
+    expected = al.alerts_all_days(enriched, trending_languages_daily(enriched), PARAMS, NOW)
+    assert bag(wh.read("alerts_daily").collect()) == bag(expected.collect())
 
+
+def test_alerts_are_stamped_with_the_time_of_their_batch(spark, shard_files, src):
     started = dt.datetime.now(UTC)
-    tables, wh = _run_in_two_parts(spark, shard_files, both)
-    assert bag(wh.read("daily_repo_activity").collect()) == bag(src.activity.collect())
+    _, wh = _run_in_two_parts(
+        spark, shard_files, lambda r, t, w, _: ev.stream_repo_alerts(r, t, w, src.languages, src.licenses, PARAMS)
+    )
     stamps = {r[0] for r in wh.read("alerts_daily").select("created_at").distinct().collect()}
     assert len(stamps) > 1 and min(stamps) >= started.replace(tzinfo=None)
 
@@ -162,5 +194,5 @@ def test_a_batch_reads_only_its_own_days(spark, src):
     root = tempfile.mkdtemp(prefix="repopulse-days-")
     tables, wh = StreamTables(root), Warehouse(spark, root).create()
     days = ev._update_activity(src.archive, 1, tables, wh)
-    files = ev._read_actor_days(spark, tables, "activity", days[3:5]).inputFiles()
+    files = ev._read_actor_days(spark, tables, "activity", dict.fromkeys(days[3:5], 0)).inputFiles()
     assert files and all(any(f"event_date={d}" in f for d in days[3:5]) for f in files)
