@@ -23,7 +23,7 @@ MARKS = r"^((?:[ \t]?+>)++)[ \t]?"
 ANNOUNCED = r"(?m)^((?:[ \t]?+>)*+)[^\n]*\b(?:wrote|writes|said):[ \t]*+\r?\n(?=\1[ \t]?>)"
 QUOTED = r"(?m)^[ \t]?>[^\n]*(?:\n|\z)"
 
-#: A line or passage of more writers than this is common: it is not paired with all of them.
+#: A line or passage of more writers than this is common: it is not paired with all of them. The result is the same for any value.
 COMMON = 20
 
 
@@ -60,13 +60,45 @@ def with_runs(lines: Column) -> Column:
     return F.concat(singles, F.transform(spans, run))
 
 
+def _latest_writers(asked: DataFrame, written: DataFrame) -> DataFrame:
+    """(message_id, writer): the latest earlier writer under each key that a message asks for."""
+    events = asked.select("key", "message_id", F.lit(None).cast("long").alias("writer")).unionByName(
+        written.select("key", F.col("writer").alias("message_id"), "writer")
+    )
+    before = Window.partitionBy("key").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    latest = events.withColumn("earlier", F.max("writer").over(before)).filter("writer IS NULL AND earlier IS NOT NULL")
+    return latest.select("message_id", F.col("earlier").alias("writer"))
+
+
+def _common_candidates(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """(message_id, writer): whom a message may reply to, by common lines alone.
+
+    Messages that wrote the same of the common lines match a reply equally
+    well, so only the latest earlier one of them can be its original. A reply
+    that quotes one common line needs only the latest writer of that line.
+    """
+
+    def sets(rows: DataFrame, who: str) -> DataFrame:
+        lines = rows.groupBy(who).agg(F.array_sort(F.collect_set("hash")).alias("lines"))
+        return lines.withColumn("key", F.xxhash64("lines"))
+
+    asked, wrote = materialized(sets(quoted, "message_id")), materialized(sets(written, "writer"))
+    single = asked.filter("size(lines) = 1").select("message_id", F.col("lines")[0].alias("key"))
+    several = asked.filter("size(lines) > 1").withColumnRenamed("key", "asked")
+    lines = wrote.select("key", "lines").distinct().select("key", F.explode("lines").alias("hash"))
+    meeting = several.select("asked", "lines").distinct().select("asked", F.explode("lines").alias("hash")).join(lines, "hash").select("asked", "key").distinct()
+    return _latest_writers(single, written.select(F.col("hash").alias("key"), "writer")).unionByName(
+        _latest_writers(several.select("message_id", "asked").join(meeting, "asked"), wrote)
+    )
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """(message_id, parent_id) of every message that quotes an earlier one.
 
     Of the quotes found, the least nested decide; among their earlier writers,
     the one of most of the quoted lines, then of most whole passages, then the
-    latest. Of a common line's writers, only the latest earlier one is tried
-    for its sake, but it counts for every writer tried.
+    latest. Common lines are not paired with all of their writers, but give the
+    same result as if they were.
     """
     # Its own lines and its quotes are both read from the original text, so one pass serves both.
     lines = materialized(
@@ -83,12 +115,7 @@ def reply_links(messages: DataFrame) -> DataFrame:
     found = materialized(rare.select("message_id", "writer", "hash", "whole", "level"))
     if not common.isEmpty():
         quoted, written = materialized(quoted.join(common, "hash")), materialized(written.join(common, "hash"))
-        events = quoted.select("hash", "message_id", F.lit(None).cast("long").alias("writer")).unionByName(
-            written.withColumn("message_id", F.col("writer"))
-        )
-        before = Window.partitionBy("hash").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
-        latest = events.withColumn("earlier", F.max("writer").over(before)).filter("writer IS NULL AND earlier IS NOT NULL")
-        tried = found.select("message_id", "writer").union(latest.select("message_id", "earlier")).distinct()
+        tried = found.select("message_id", "writer").unionByName(_common_candidates(quoted, written)).distinct()
         found = found.unionByName(tried.join(quoted, "message_id").join(written, ["writer", "hash"]))
     order = F.struct("level", -F.col("lines"), -F.col("wholes"), -F.col("writer"), "writer")
     return (

@@ -9,6 +9,7 @@ other across sequences; an index beside each file says where each one lies.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import batched
@@ -95,11 +96,16 @@ def _encoder(path: str) -> WordEncoder:
     return _ENCODERS[path]
 
 
+def file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a folder, which Spark may know by the name of its own connector."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", folder))
+
+
 class _Writer:
     """One file and its index, complete under their names only once closed."""
 
     def __init__(self, folder: str, part: int, dtype: np.dtype, length: int, end_id: int) -> None:
-        self.files, self.folder = fs.FileSystem.from_uri(folder)
+        self.files, self.folder = file_system(folder)
         self.name, self.length, self.end_id = f"{self.folder}/part-{part:06d}", length, end_id
         self.attempt = f".{TaskContext.get().taskAttemptId()}"
         self.schema = pa.schema(
@@ -145,7 +151,7 @@ class TokenFile:
     """A written file, memory-mapped where the file system allows."""
 
     def __init__(self, folder: str, name: str) -> None:
-        files, path = fs.FileSystem.from_uri(folder)
+        files, path = file_system(folder)
         if isinstance(files, fs.LocalFileSystem):
             files = fs.LocalFileSystem(use_mmap=True)
         self.batches = list(pa.ipc.open_stream(files.open_input_file(f"{path}/{name}.arrow")))
@@ -164,7 +170,7 @@ class TokenFile:
 
 def stored_documents(folder: str, name: str) -> Iterator[tuple[int | None, int, np.ndarray]]:
     """(doc_id, first position, ids) of every document of a file, in order; one document and one batch are held."""
-    files, path = fs.FileSystem.from_uri(folder)
+    files, path = file_system(folder)
     with files.open_input_stream(f"{path}/{name}.arrow") as ids, files.open_input_stream(f"{path}/{name}.index") as index:
         batches, held = pa.ipc.open_stream(ids), np.zeros(0, np.uint16)
         for entries in pa.ipc.open_stream(index):
@@ -203,7 +209,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2,
                 {"part": pa.array([part], pa.int32()), "path": [f"part-{part:06d}"], "n_tokens": [n]}
             )
 
-    files, path = fs.FileSystem.from_uri(folder)
+    files, path = file_system(folder)
     files.create_dir(path)
     return (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

@@ -141,6 +141,18 @@ def test_token_files_give_back_every_document(spark, tmp_path):
     assert sum(sum(file[i][1].to_pylist()) for i in range(len(file))) == files[0].n_tokens
 
 
+@pytest.mark.parametrize("folder", ["s3a://bucket/corpus", "s3n://bucket/corpus", "s3://bucket/corpus"])
+def test_token_files_go_to_folders_by_the_names_spark_uses(monkeypatch, folder):
+    asked = []
+
+    class FileSystem:
+        from_uri = staticmethod(asked.append)
+
+    monkeypatch.setattr(token_files.fs, "FileSystem", FileSystem)
+    token_files.file_system(folder)
+    assert asked == ["s3://bucket/corpus"]
+
+
 def test_an_empty_table_makes_no_token_files(spark, tmp_path):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     empty = spark.createDataFrame([], "doc_id long, text string")
