@@ -189,8 +189,10 @@ def mix(
     )
     start = F.greatest("before", F.col("block") * block)
     end = F.least(F.col("before") + F.col("size"), F.col("block") * block + F.col("up_to"))
+    # Merged, since Spark can't know how many slots each shard will have, and would send all of them to every task.
+    slots = _slots(sizes, [round(g) for g in goal], block, seed, spark).hint("merge")
     spans = (
-        blocks.join(_slots(sizes, [round(g) for g in goal], block, seed, spark), ["source_no", "block"])
+        blocks.join(slots, ["source_no", "block"])
         .withColumn("first_word", start - F.col("before"))
         .withColumn("n_words", end - start)
         .filter("n_words > 0")
