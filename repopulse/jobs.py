@@ -23,6 +23,7 @@ from repopulse.operators import alerts as al
 from repopulse.operators import audience as au
 from repopulse.operators import dimensions as dim
 from repopulse.operators import enrichment as enr
+from repopulse.operators import forecasts as fc
 from repopulse.operators import ingest as ing
 from repopulse.operators import levels as lv
 from repopulse.operators import quality as qa
@@ -32,10 +33,12 @@ from repopulse.operators import repair as rp
 from repopulse.operators import rollups as ro
 from repopulse.operators import scoring as sc
 from repopulse.operators import summary as su
+from repopulse.operators import topics as tp
 from repopulse import schemas
 from repopulse.params import TrendParams
 from repopulse.plans import daily
 from repopulse.plans.catalog import CatalogWarehouse
+from repopulse.plans.costs import MeasuredWarehouse, measured_run
 from repopulse.plans.warehouse import Warehouse
 from repopulse.session import as_date, day_close, materialized, scratch_root, use_utc
 from repopulse.sources import archive as src
@@ -461,29 +464,54 @@ def people_in_range(spark, source_dir):
     return au.people_in_range(wh.read("daily_repo_people"))
 
 
+def forecast_activity(spark, source_dir, until=None):
+    """Forecast the week after ``until`` from what was learned up to it, next to what happened.
+
+    By default ``until`` is seven days before the latest day with activity.
+    What was learned is kept in the table ``repo_weeks``.
+    """
+    wh = new_warehouse(spark)
+    wh.replace("daily_repo_activity", inputs(spark, source_dir).activity, layout="range")
+    activity = wh.read("daily_repo_activity")
+    if until is None:
+        latest = activity.agg(F.max("event_date")).first()[0]
+        if latest is None:
+            raise ValueError("the archive has no activity")
+        until = latest - dt.timedelta(days=7)
+    wh.replace("repo_weeks", fc.learn_weeks(activity, as_date(until)))
+    actual = activity.select("repo_name", "event_date", F.col("events_total").alias("events_actual"))
+    forecast = fc.forecast_activity(wh.read("repo_weeks"))
+    return forecast.join(actual, ["repo_name", "event_date"], "left").na.fill(0, ["events_actual"])
+
+
+def rising_topics(spark, source_dir):
+    """Each day's words that spread to unusually many repositories."""
+    return tp.rising_topics(inputs(spark, source_dir).staged)
+
+
 def compare_alert_thresholds(spark, source_dir):
     """How many repository alerts each day would have under other low thresholds."""
     return ar.compare_alert_thresholds(materialized(inputs(spark, source_dir).enriched()))
 
 
-def _repaired(spark, i: Inputs) -> DataFrame:
-    """Write the repaired events and the records set aside; read the events back."""
+def repaired_warehouse(spark, i: Inputs) -> Warehouse:
+    """A warehouse holding the repaired events and the records set aside."""
     wh = new_warehouse(spark)
     judged = materialized(rp.judge_records(i.archive))
     wh.replace("quarantined_events", judged.where("reason IS NOT NULL"))
     wh.replace("clean_events", rp.clean_events(judged), layout="by_day")
-    return wh.read("clean_events")
+    return wh
 
 
 def clean_event_history(spark, source_dir):
     """Each delivered event once, on the day it happened, under its repository's latest name."""
-    return _repaired(spark, inputs(spark, source_dir))
+    return repaired_warehouse(spark, inputs(spark, source_dir)).read("clean_events")
 
 
 def compare_clean_alerts(spark, source_dir):
     """Repository alerts as published and as they are on the repaired history."""
     i = inputs(spark, source_dir)
-    activity = act.daily_repo_activity(_repaired(spark, i))
+    activity = act.daily_repo_activity(repaired_warehouse(spark, i).read("clean_events"))
     scored = sc.trending_repos_daily(activity, DEFAULT.lookback_days, DEFAULT.min_events, DEFAULT.weights)
     enriched = materialized(enr.enrich_with_metadata(scored, i.languages, i.licenses))
     corrected = al.alerts_all_days(enriched, ro.trending_languages_daily(enriched), DEFAULT, _now(i, None))
@@ -587,15 +615,29 @@ def rebuild_marts(spark, source_dir):
     return built_warehouse(spark, inputs(spark, source_dir)).read("trending_repos_enriched")
 
 
+def _fill_other_days(wh: Warehouse, i: Inputs, day: dt.date) -> None:
+    """Fill the raw table with every shard but that of ``day``."""
+    wh.replace("events", ing.extract_days(i.archive.where(F.col("shard") != day.strftime("%Y%m%d"))))
+
+
 def run_day(spark, source_dir, day=None, now=None):
     """Daily run of one day over a raw table holding every other shard."""
     i = inputs(spark, source_dir)
     day = _day(i, day)
     wh = new_warehouse(spark)
-    wh.replace("events", ing.extract_days(i.archive.where(F.col("shard") != day.strftime("%Y%m%d"))))
+    _fill_other_days(wh, i, day)
     return daily.run_day(wh, i.archive, i.languages, i.licenses, day, DEFAULT, _now(i, now))
 
 
+def daily_run_report(spark, source_dir, day=None, now=None):
+    """The same daily run, measured: rows and stored bytes that each step read and wrote."""
+    i = inputs(spark, source_dir)
+    day = _day(i, day)
+    wh = MeasuredWarehouse(spark, scratch_root(spark))
+    _fill_other_days(wh, i, day)
+    return measured_run(wh, i.archive, i.languages, i.licenses, day, DEFAULT, _now(i, now))
+
+
 def backfill_days(spark, source_dir, first=None, last=None, now=None):
     """Ingest and publish a range of days over a raw table holding every other shard.
 

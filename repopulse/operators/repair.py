@@ -35,10 +35,16 @@ def clean_events(judged: DataFrame) -> DataFrame:
         F.col("actor.login").alias("actor_login"),
         "payload",
     )
+    # Few repositories change their name, so only these are joined; the others' rows stay where they are.
     latest = (
         kept.where("repo_id IS NOT NULL")
         .groupBy("repo_id")
-        .agg(F.max(F.struct("created_at", "event_id", "_name"))["_name"].alias("_latest"))
+        .agg(
+            F.max(F.struct("created_at", "event_id", "_name"))["_name"].alias("_latest"),
+            (F.min("_name") != F.max("_name")).alias("_renamed"),
+        )
+        .where("_renamed")
+        .select("repo_id", "_latest")
     )
     named = kept.join(latest, "repo_id", "left").withColumn("repo_name", F.coalesce("_latest", "_name"))
     return named.select(*schemas.names(schemas.CLEAN_EVENTS))

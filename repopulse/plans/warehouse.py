@@ -54,6 +54,7 @@ TABLES: dict[str, Table] = {
     "daily_repo_activity": Table("staging/daily_repo_activity", schemas.DAILY_ACTIVITY, DAY, ("repo_name",)),
     "alert_activity": Table("staging/alert_activity", schemas.DAILY_ACTIVITY, DAY, ("repo_name",)),
     "daily_repo_people": Table("staging/daily_repo_people", schemas.DAILY_PEOPLE, DAY, ("repo_name",)),
+    "repo_weeks": Table("staging/repo_weeks", schemas.REPO_WEEKS, None, ("repo_name",)),
     "repo_dim": Table("staging/repo_dim", schemas.REPO_DIM, None, ("repo_name",)),
     "trending_repos_daily": Table("mart/trending_repos_daily", schemas.TRENDING_REPOS, DAY, ("repo_name",)),
     "trending_repos_enriched": Table(

@@ -173,3 +173,16 @@ QUARANTINED_EVENTS = T.StructType([*ARCHIVE_EVENT.fields, T.StructField("reason"
 
 #: A sketch of the accounts active in a repository on a day: see repopulse.operators.audience.
 DAILY_PEOPLE = struct_of(("event_date", _DATE), ("repo_name", _S), ("people", T.BinaryType()))
+
+#: Rows and stored bytes of each step of a daily run: see repopulse.plans.costs.
+RUN_REPORT = struct_of(
+    ("event_date", _DATE),
+    ("position", T.IntegerType()),
+    ("table_name", _S),
+    ("rows_written", _L),
+    ("bytes_read", _L),
+    ("bytes_written", _L),
+)
+
+#: Events to expect on each weekday, Monday first: see repopulse.operators.forecasts.
+REPO_WEEKS = struct_of(("repo_name", _S), ("learned_until", _DATE), ("expected", T.ArrayType(_D)))
