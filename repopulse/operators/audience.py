@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import math
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,34 +23,61 @@ def first_stars(staged: DataFrame) -> DataFrame:
     return stars.agg(F.unix_micros(F.min("created_at")).alias("at"))
 
 
-def _likely_partners(stars: DataFrame, together: int) -> DataFrame:
-    """Pairs (fewer, more) of accounts that may have starred ``together`` repositories within a day of each other.
-
-    Stars within a day share a window of two days. Two partners share as many
-    windows as repositories, so they also meet if each leaves out its
-    ``together - 1`` most crowded ones. Popular repositories, where nearly all
-    accounts would meet, thereby bring few of them together.
-    """
-    day = F.floor(F.col("at") / _DAY)
-    windows = stars.select("*", F.explode(F.array(day - 1, day)).alias("window"))
-    crowds = windows.groupBy("repo_name", "window").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
-    order = Window.partitionBy("actor_login").orderBy(F.desc("crowd"), F.desc("repo_name"), F.desc("window"))
-    meeting = materialized(
-        windows.join(crowds, ["repo_name", "window"])
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") >= together)
-        .select("repo_name", "window", "at", F.struct("stars", "actor_login").alias("account"))
-    )
-    others = meeting.select("repo_name", "window", F.col("at").alias("other_at"), F.col("account").alias("other"))
-    return (
-        meeting.join(others, ["repo_name", "window"])
-        .where((F.col("account") < F.col("other")) & (F.abs(F.col("at") - F.col("other_at")) <= _DAY))
-        .select(F.col("account.actor_login").alias("fewer"), F.col("other.actor_login").alias("more"))
-        .distinct()
-    )
-
-
-def star_rings(staged: DataFrame, together: int = 3) -> DataFrame:
+def _numbered(mine: pa.Table, theirs: pa.Table, column: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The names in ``column`` by code point, and the place of each row's name among them."""
+    names = pa.chunked_array([*mine[column].chunks, *theirs[column].chunks], mine[column].type).unique()
+    names = names.take(pc.array_sort_indices(names))
+    places = (pc.index_in(side[column], value_set=names).to_numpy().astype(np.int64) for side in (mine, theirs))
+    return names, *places
+
+
+def _join_rings(ring: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``ring``, which holds the first account of each account's ring, after joining those of every ``a`` and its ``b``."""
+    while (ring[a] != ring[b]).any():
+        np.minimum.at(ring, np.maximum(ring[a], ring[b]), np.minimum(ring[a], ring[b]))
+        while (ring[ring] != ring).any():
+            ring = ring[ring]
+    return ring
+
+
+def _partners(mine: pa.Table, theirs: pa.Table, together: int, at_once: int) -> pa.Table:
+    """Accounts of ``mine`` with partners in ``theirs``: how many, the first account linked with them, and the repositories they share."""
+    names, who, other = _numbered(mine, theirs, "actor_login")
+    repo_names, repo, their_repo = _numbered(mine, theirs, "repo_name")
+    order = np.argsort(who, kind="stable")
+    who, repo, at = who[order], repo[order], mine["at"].to_numpy()[order]
+    # Their stars by repository and time: those within a day of one of mine follow each other.
+    times, moment = np.unique(theirs["at"].to_numpy(), return_inverse=True)
+    width = len(times) + 1
+    order = np.argsort(their_repo * width + moment)
+    key, other = (their_repo * width + moment)[order], other[order]
+    first = np.searchsorted(key, repo * width + np.searchsorted(times, at - _DAY))
+    near = np.searchsorted(key, repo * width + np.searchsorted(times, at + _DAY, "right")) - first
+
+    partners, ring, joint = np.zeros(len(names), np.int64), np.arange(len(names)), np.zeros(len(who), bool)
+    # Whole accounts at a time, as many as meet about at_once stars.
+    starts = np.flatnonzero(np.diff(who, prepend=-1))
+    turn = np.cumsum(near)[np.append(starts[1:], len(who))[: len(starts)] - 1] // at_once
+    cuts = [*starts[np.flatnonzero(np.diff(turn, prepend=-1))], len(who)]
+    for a, b in pairwise(cuts):
+        star = np.repeat(np.arange(a, b), near[a:b])
+        met = other[np.arange(len(star)) + np.repeat(first[a:b] + near[a:b] - np.cumsum(near[a:b]), near[a:b])]
+        star, met = star[who[star] != met], met[who[star] != met]
+        pair = who[star] * len(names) + met
+        pairs, shared = np.unique(pair, return_counts=True)
+        pairs = pairs[shared >= together]
+        joint[star[np.isin(pair, pairs)]] = True
+        one, two = np.divmod(pairs, len(names))
+        np.add.at(partners, one, 1)
+        ring = _join_rings(ring, one, two)
+
+    found = np.flatnonzero(partners)
+    ends = np.cumsum(np.bincount(who[joint], minlength=len(names))[found])
+    repos = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), repo_names.take(pa.array(repo[joint])))
+    return pa.table({"actor_login": names.take(pa.array(found)), "partners": partners[found], "linked": names.take(pa.array(ring[found])), "repos": repos})
+
+
+def star_rings(staged: DataFrame, together: int = 3, block_stars: int = 2_000_000, at_once: int = 1_000_000) -> DataFrame:
     """Groups of accounts that star the same repositories at nearly the same time.
 
     Two accounts are partners if at least ``together`` repositories got their
@@ -52,31 +85,35 @@ def star_rings(staged: DataFrame, together: int = 3) -> DataFrame:
     of partners; it is named after its first account. ``partners`` and
     ``repos`` count an account's own partners, and the repositories it starred
     together with one of them.
+
+    Accounts are dealt into blocks, and each block is compared with every
+    block in a task of its own. Pairs of accounts never leave their task, only
+    counts and one link for each account do, so what is shuffled grows with
+    the stars and not with the pairs. There are eight blocks, or more so that
+    one has about ``block_stars`` stars at most. A task holds about ``at_once``
+    pairs of stars at a time. Neither number changes the result.
     """
-    stars = first_stars(staged)
-    active = stars.groupBy("actor_login").agg(F.count(F.lit(1)).alias("stars")).where(F.col("stars") >= together)
-    stars = materialized(stars.join(active, "actor_login"))
-    # From the account with fewer stars, so that a pair costs no more than these.
-    theirs = stars.select(F.col("actor_login").alias("fewer"), "repo_name", "at")
-    others = stars.select(F.col("actor_login").alias("more"), "repo_name", F.col("at").alias("other_at"))
-    shared = (
-        _likely_partners(stars, together)
-        .join(theirs, "fewer")
-        .join(others, ["more", "repo_name"])
-        .where(F.abs(F.col("at") - F.col("other_at")) <= _DAY)
-        .groupBy("fewer", "more")
-        .agg(F.collect_list("repo_name").alias("repos"))
-        .where(F.size("repos") >= together)
+    per_account = Window.partitionBy("actor_login")
+    stars = first_stars(staged).dropna().withColumn("stars", F.count(F.lit(1)).over(per_account))
+    stars = materialized(stars.where(F.col("stars") >= together).drop("stars"))
+    blocks = max(8, math.ceil(stars.count() / block_stars))
+    block = F.pmod(F.xxhash64("actor_login"), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    mine = stars.select("*", block.alias("block"), every.alias("other")).groupBy("block", "other")
+    theirs = stars.select("*", every.alias("block"), block.alias("other")).groupBy("block", "other")
+    found = materialized(
+        mine.cogroup(theirs).applyInArrow(
+            lambda a, b: _partners(a, b, together, at_once), "actor_login string, partners long, linked string, repos array<string>"
+        )
     )
-    partners = materialized(shared)
-    both = partners.unionByName(partners.select(F.col("more").alias("fewer"), F.col("fewer").alias("more"), "repos"))
-    counts = both.groupBy("fewer").agg(F.count(F.lit(1)).alias("partners"))
-    repos = both.select("fewer", F.explode("repos").alias("repo")).distinct().groupBy("fewer").agg(F.count(F.lit(1)).alias("repos"))
-    roots = components(partners.select("fewer", "more")).withColumnRenamed("node", "fewer")
+    counts = found.groupBy("actor_login").agg(F.sum("partners").alias("partners"))
+    shared = found.select("actor_login", F.explode("repos").alias("repo")).distinct()
+    repos = shared.groupBy("actor_login").agg(F.count(F.lit(1)).alias("repos"))
+    roots = components(found.select("actor_login", "linked")).withColumnRenamed("node", "actor_login")
     members = materialized(
-        counts.join(repos, "fewer").join(roots, "fewer", "left").select(
-            F.coalesce("root", "fewer").alias("ring"), F.col("fewer").alias("actor_login"), "partners", "repos"
-        )
+        counts.join(repos, "actor_login")
+        .join(roots, "actor_login", "left")
+        .select(F.coalesce("root", "actor_login").alias("ring"), "actor_login", "partners", "repos")
     )
     sizes = members.groupBy("ring").agg(F.count(F.lit(1)).alias("accounts"))
     return members.join(sizes, "ring").select("ring", "actor_login", "accounts", "partners", "repos")

@@ -81,6 +81,29 @@ def test_rings_of_made_up_accounts(spark):
     assert got
 
 
+@pytest.mark.parametrize("sizes", [{}, {"block_stars": 40, "at_once": 50}])
+def test_a_large_ring_is_saved_by_account_and_not_by_pair(spark, monkeypatch, sizes):
+    from repopulse.operators import audience
+
+    saved = []
+
+    def counted(df, save=audience.materialized):
+        saved.append(save(df))
+        return saved[-1]
+
+    monkeypatch.setattr(audience, "materialized", counted)
+    start = dt.datetime(2025, 9, 1, 12, tzinfo=dt.timezone.utc)
+    # Made up for the test: 150 accounts that star the same repositories, and a chain in which only neighbours do.
+    rows = [("WatchEvent", f"r{repo}", f"a{i}", start + i * dt.timedelta(minutes=1)) for repo in range(4) for i in range(150)]
+    rows += [("WatchEvent", f"c{i + side}-{repo}", f"b{i * 7 % 12}", start) for i in range(12) for side in (0, 1) for repo in range(3)]
+    staged = spark.createDataFrame(rows, "event_type string, repo_name string, actor_login string, created_at timestamp")
+    got = audience.star_rings(staged, **sizes).collect()
+    assert bag(got) == bag(expected_rings([(*r, None) for r in rows]))
+    assert {r.accounts for r in got} == {150, 12}
+    if not sizes:
+        assert max(df.count() for df in saved) < 150 * 149 / 2 / 5
+
+
 def test_paths_match_reading_each_account_in_order(spark, tables):
     folder, events = tables
     stars, forks, pulls = _first_stars(events), {}, set()
